@@ -222,3 +222,44 @@ def fee_changes(fee_schedule: DataFrame) -> DataFrame:
         "first_listed_at",
         "last_listed_at",
     )
+
+
+# DuckDB statements of the same results over the raw tables, used as test references.
+_LISTING_SQL = r"""
+SELECT regexp_replace(unit_name_long, '^\s+|\s+$', '', 'g') AS fee_name,
+       CASE WHEN regexp_replace(translate(regexp_replace(typical_fee, '^\s+|\s+$', '', 'g'), '$,#', ''), '^\s+|\s+$', '', 'g') <> ''
+            THEN TRY_CAST(regexp_replace(translate(regexp_replace(typical_fee, '^\s+|\s+$', '', 'g'), '$,#', ''), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END AS fee,
+       fee_type, location, listed_at, regexp_replace(typical_fee, '^\s+|\s+$', '', 'g') AS fee_text
+FROM fee_schedule
+"""
+
+CLEAN_FEES_SQL = f"""
+WITH l AS ({_LISTING_SQL}),
+latest AS (SELECT * FROM l WHERE listed_at = (SELECT max(listed_at) FROM l l2 WHERE l2.fee_name = l.fee_name)),
+g AS (
+  SELECT fee_name, max(fee) AS entrance_fee,
+         arg_max(fee_type, (fee IS NOT NULL, fee, fee_type)) AS fee_type,
+         CAST(count(DISTINCT location) AS INTEGER) AS locations, max(listed_at) AS listed_at
+  FROM latest GROUP BY fee_name
+)
+SELECT fee_name, CAST(entrance_fee AS DECIMAL(10,2)) AS entrance_fee, fee_type,
+       CAST(CASE WHEN fee_type = 'per-vehicle' THEN round(entrance_fee / 2.5, 2) ELSE entrance_fee END AS DECIMAL(10,2)) AS per_person_fee,
+       locations, listed_at
+FROM g
+"""
+
+DUPLICATE_LISTINGS_SQL = f"""
+WITH l AS ({_LISTING_SQL})
+SELECT fee_name, count(*) AS rows, count(DISTINCT location) AS locations, count(DISTINCT fee_text) AS fees,
+       count(DISTINCT listed_at) AS listings
+FROM l GROUP BY fee_name HAVING count(*) > 1
+"""
+
+FEE_CHANGES_SQL = f"""
+WITH l AS ({_LISTING_SQL}),
+t AS (SELECT fee_name, listed_at, max(fee) AS fee FROM l GROUP BY fee_name, listed_at),
+g AS (SELECT fee_name, count(*) AS times, arg_min(fee, listed_at) AS old_fee, arg_max(fee, listed_at) AS new_fee,
+             min(listed_at) AS first_listed_at, max(listed_at) AS last_listed_at FROM t GROUP BY fee_name)
+SELECT fee_name, CAST(old_fee AS DECIMAL(10,2)) AS old_fee, CAST(new_fee AS DECIMAL(10,2)) AS new_fee, first_listed_at, last_listed_at
+FROM g WHERE times >= 2 AND old_fee IS DISTINCT FROM new_fee
+"""

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.similarity import char_masks, ratio
-from visitlens.session import shared_dir
 
 _EMPTY_TOKEN = "\u0002"
 
@@ -47,13 +46,13 @@ def _prefix_length(n: F.Column, t: float) -> F.Column:
     return F.greatest(n - overlap + 1, F.lit(1))
 
 
-def _prefix_tokens(side: DataFrame, id_cols: Sequence[str], t: float, freq: DataFrame) -> DataFrame:
+def _ranked_tokens(side: DataFrame, id_cols: Sequence[str], freq: DataFrame) -> DataFrame:
+    """Every token of every string with its rank under the global (rarest first) order."""
     exploded = side.select(*id_cols, "text", F.explode(_tokens("text")).alias("token"))
-    ranked = exploded.join(freq, "token").withColumn(
-        "pos",
-        F.row_number().over(Window.partitionBy(*id_cols).orderBy("df", "token")),
+    w = Window.partitionBy(*id_cols).orderBy("df", "token")
+    return exploded.join(freq, "token").select(
+        *id_cols, "token", F.length("text").alias("len"), F.row_number().over(w).alias("pos")
     )
-    return ranked.where(F.col("pos") <= _prefix_length(F.length("text"), t)).drop("pos", "df")
 
 
 def _token_frequency(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -64,27 +63,43 @@ def _token_frequency(left: DataFrame, right: DataFrame) -> DataFrame:
     return toks.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
 
 
+class _Index:
+    """Ranked tokens and position bit sets of both sides, built once for all levels."""
+
+    def __init__(self, left: DataFrame, right: DataFrame):
+        self.left = left.select("key", "text").dropDuplicates(["key"])
+        self.right = right.select("code", "name", "text").dropDuplicates(["code", "name"])
+        freq = _token_frequency(self.left, self.right)
+        self.lt = _ranked_tokens(self.left, ["key"], freq).persist()
+        self.rt = _ranked_tokens(self.right, ["code", "name"], freq).persist()
+        self.lm = self.left.withColumn("lmask", char_masks("text")).persist()
+        self.rm = self.right.withColumnRenamed("text", "rtext").withColumn("rmask", char_masks("rtext")).persist()
+
+    def pairs(self, threshold: float, keys: DataFrame | None = None) -> DataFrame:
+        lt = self.lt if keys is None else self.lt.join(keys, "key", "left_semi")
+        lp = lt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("key", "token")
+        rp = self.rt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("code", "name", "token")
+        cand = lp.join(rp, "token").select("key", "code", "name").dropDuplicates()
+        cand = cand.join(self.lm, "key").join(self.rm, ["code", "name"])
+        la, lb = F.length("text"), F.length("rtext")
+        if threshold > 0:
+            bound = F.lit(200.0) * F.least(la, lb) / F.greatest(la + lb, F.lit(1))
+            cand = cand.where((bound >= F.lit(threshold) - F.lit(1e-9)) | ((la == 0) & (lb == 0)))
+        scored = cand.withColumn("score", ratio("text", "rtext", "lmask", "rmask")).drop("lmask", "rmask")
+        return scored.where(F.col("score") >= threshold)
+
+    def release(self) -> None:
+        for df in (self.lt, self.rt, self.lm, self.rm):
+            df.unpersist()
+
+
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All (key, code, name) pairs whose ratio of ``text`` columns reaches ``threshold``.
 
     ``left`` has columns key, text; ``right`` has code, name, text. Output: key, text,
     code, name, rtext, score.
     """
-    left = left.select("key", "text").dropDuplicates(["key"])
-    right = right.select("code", "name", "text").dropDuplicates(["code", "name"])
-    freq = _token_frequency(left, right)
-    lp = _prefix_tokens(left, ["key"], threshold, freq)
-    rp = _prefix_tokens(right, ["code", "name"], threshold, freq).withColumnRenamed("text", "rtext")
-    pairs = lp.join(rp, "token").select("key", "code", "name").dropDuplicates()
-    lm = left.withColumn("lmask", char_masks("text"))
-    rm = right.withColumnRenamed("text", "rtext").withColumn("rmask", char_masks("rtext"))
-    cand = pairs.join(lm, "key").join(rm, ["code", "name"])
-    la, lb = F.length("text"), F.length("rtext")
-    if threshold > 0:
-        bound = F.lit(200.0) * F.least(la, lb) / F.greatest(la + lb, F.lit(1))
-        cand = cand.where((bound >= F.lit(threshold) - F.lit(1e-9)) | ((la == 0) & (lb == 0)))
-    scored = cand.withColumn("score", ratio("text", "rtext", "lmask", "rmask")).drop("lmask", "rmask")
-    return scored.where(F.col("score") >= threshold)
+    return _Index(left, right).pairs(threshold)
 
 
 def _pick_best(pairs: DataFrame) -> DataFrame:
@@ -97,20 +112,18 @@ def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (8
     """Best canonical (code, name, score) per left key; ties go to the smaller code, then name.
 
     Exact for every key: each level finds all pairs at or above it, so a key's best at
-    the first level where it has a candidate is its overall best. Each level's result
-    (one row per matched key) is checkpointed to the shared folder so later levels do
-    not recompute it.
+    the first level where it has a candidate is its overall best. The token index is
+    built once; each level's result (one row per matched key) is persisted so later
+    levels and the final union do not recompute it.
     """
-    shared_dir(left.sparkSession)
-    left = left.select("key", "text")
-    right = right.select("code", "name", "text")
+    index = _Index(left, right)
     found: DataFrame | None = None
-    open_keys = left
+    open_keys = index.left.select("key")
     for level in sorted(set(levels) | {0.0}, reverse=True):
-        best = _pick_best(similar_pairs(open_keys, right, level)).checkpoint()
+        best = _pick_best(index.pairs(level, open_keys)).persist()
         found = best if found is None else found.unionByName(best)
         open_keys = open_keys.join(best.select("key"), "key", "left_anti")
-    fallback = right.select(F.min(F.struct("code", "name")).alias("m")).scalar()
+    fallback = index.right.select(F.min(F.struct("code", "name")).alias("m")).scalar()
     rest = open_keys.select(
         "key",
         fallback.getField("code").alias("code"),

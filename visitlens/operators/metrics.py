@@ -324,3 +324,86 @@ def impact_count_reconcile(a: DataFrame, i: DataFrame, settings: Settings = Sett
         F.when(F.col("impact_visits").isNotNull() & F.col("count_visits").isNotNull(), to_decimal(diff, 12, 1)).alias("diff_pct"),
         status.alias("status"),
     )
+
+
+# DuckDB statements of the same results over the raw tables, used as test references.
+def _with_v(body: str) -> str:
+    from visitlens.operators.visits import CLEAN_FACTS_SQL
+
+    head = f"WITH v AS ({CLEAN_FACTS_SQL}), a AS (SELECT unit_code, year, sum(recreation_visits) AS av FROM v GROUP BY 1, 2)"
+    return f"{head}{body}" if body.startswith(",") else f"{head} {body}"
+
+
+ANNUAL_TREND_SQL = _with_v(
+    "SELECT year, CAST(round(CAST(sum(recreation_visits) AS DECIMAL(38,0)) / 1000000, 2) AS DECIMAL(18,2)) AS total_visits_million "
+    "FROM v GROUP BY year"
+)
+
+TYPE_DISTRIBUTION_SQL = _with_v(
+    "SELECT park_type, count(DISTINCT unit_code) AS unit_count, sum(recreation_visits) AS total_visits "
+    "FROM v WHERE year BETWEEN 2017 AND 2024 GROUP BY park_type"
+)
+
+TRAFFIC_TIERS_SQL = _with_v(
+    """, u AS (SELECT unit_code, sum(av) AS total_visits,
+                  CAST(sum(av) AS DECIMAL(38,6)) / count(av) AS m
+           FROM a WHERE year BETWEEN 2017 AND 2024 GROUP BY unit_code)
+    SELECT unit_code, total_visits, CAST(round(m, 0) AS BIGINT) AS avg_visits,
+           CASE WHEN m > 3000000 THEN 'Major (>3M/yr)' WHEN m > 1000000 THEN 'Significant (1M-3M/yr)'
+                WHEN m > 100000 THEN 'Moderate (100K-1M/yr)' ELSE 'Low (<100K/yr)' END AS tier,
+           CASE WHEN m > 3000000 THEN 1 WHEN m > 1000000 THEN 2 WHEN m > 100000 THEN 3 ELSE 4 END AS tier_rank
+    FROM u"""
+)
+
+PERIOD_COMPARE_SQL = _with_v(
+    """, g AS (
+      SELECT unit_code,
+             sum(recreation_visits) FILTER (WHERE year BETWEEN 2017 AND 2019) AS pre_total,
+             sum(recreation_visits) FILTER (WHERE year BETWEEN 2022 AND 2024) AS post_total,
+             CAST(sum(recreation_visits) FILTER (WHERE year BETWEEN 2017 AND 2019) AS DECIMAL(38,6))
+               / count(recreation_visits) FILTER (WHERE year BETWEEN 2017 AND 2019) AS pre_avg,
+             CAST(sum(recreation_visits) FILTER (WHERE year BETWEEN 2022 AND 2024) AS DECIMAL(38,6))
+               / count(recreation_visits) FILTER (WHERE year BETWEEN 2022 AND 2024) AS post_avg
+      FROM v WHERE year BETWEEN 2017 AND 2024 GROUP BY unit_code)
+    SELECT unit_code, pre_total, post_total, CAST(round(pre_avg, 0) AS BIGINT) AS pre_avg_monthly,
+           CAST(round(post_avg, 0) AS BIGINT) AS post_avg_monthly,
+           CAST(round(CAST(post_avg AS DOUBLE) / nullif(CAST(pre_avg AS DOUBLE), 0), 2) AS DECIMAL(12,2)) AS recovery_index
+    FROM g"""
+)
+
+ANNUAL_VISIT_MEANS_SQL = _with_v(
+    """SELECT unit_code, CAST(count(av) AS INTEGER) AS years_observed,
+              CAST(round(CAST(sum(av) AS DECIMAL(38,6)) / count(av), 0) AS BIGINT) AS observed_mean,
+              CAST(round(CAST(coalesce(sum(av), 0) AS DECIMAL(38,6)) / 8, 2) AS DECIMAL(20,2)) AS calendar_mean
+       FROM a WHERE year BETWEEN 2017 AND 2024 GROUP BY unit_code"""
+)
+
+YOY_CONSECUTIVE_SQL = _with_v(
+    """, l AS (SELECT unit_code, year, av, lag(year) OVER w AS py, lag(av) OVER w AS pv
+             FROM a WINDOW w AS (PARTITION BY unit_code ORDER BY year))
+    SELECT unit_code, year, av AS annual_visits, CASE WHEN py = year - 1 THEN pv END AS prev_visits,
+           CAST(round((CAST(av AS DECIMAL(38,6)) / nullif(CAST(CASE WHEN py = year - 1 THEN pv END AS DECIMAL(38,6)), 0) - 1) * 100, 1)
+                AS DECIMAL(10,1)) AS yoy_pct,
+           (py IS NOT NULL AND py <> year - 1) AS gap_before
+    FROM l"""
+)
+
+TYPE_SHARE_SQL = _with_v(
+    """, w AS (SELECT * FROM v WHERE year BETWEEN 2017 AND 2024)
+    SELECT park_type, sum(recreation_visits) AS total_visits,
+           CAST(round(CAST(sum(recreation_visits) AS DECIMAL(38,6)) * 100
+                      / nullif((SELECT sum(recreation_visits) FROM w), 0), 2) AS DECIMAL(10,2)) AS pct_of_system
+    FROM w GROUP BY park_type"""
+)
+
+TOP_UNITS_SQL = _with_v(
+    r""", u AS (SELECT unit_code, sum(recreation_visits) AS total_visits FROM v WHERE year BETWEEN 2017 AND 2024 GROUP BY 1),
+    r AS (SELECT *, row_number() OVER (ORDER BY total_visits DESC NULLS LAST, unit_code) AS rank FROM u)
+    SELECT CAST(rank AS INTEGER) AS rank, r.unit_code, regexp_replace(g.unit_name, '^\s+|\s+$', '', 'g') AS park_name,
+           g.unit_type AS park_type, coalesce(g.state, s.st, f.fs) AS state, total_visits
+    FROM r LEFT JOIN unit_registry g ON r.unit_code = g.unit_code
+           LEFT JOIN (SELECT unit_code, max(state) AS st FROM visit_counts GROUP BY 1) s ON r.unit_code = s.unit_code
+           LEFT JOIN (SELECT from_value, max(to_value) AS fs FROM manual_fixes WHERE field = 'state' GROUP BY 1) f
+                  ON r.unit_code = f.from_value
+    WHERE rank <= 25"""
+)

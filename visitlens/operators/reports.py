@@ -108,3 +108,36 @@ def name_clean(rows: DataFrame) -> DataFrame:
 def short_names(cleaned: DataFrame, min_length: int = 5) -> DataFrame:
     """Cleaned names shorter than ``min_length`` characters (empty ones included)."""
     return cleaned.where(F.length("clean_name") < min_length).select("raw_name", "clean_name")
+
+
+# DuckDB statements of the same results over the raw tables, used as test references.
+_NUM_SQL = r"\$?[0-9]+(?:,[0-9]{3})*"
+_LINE_SQL = r"^(.*?\S)" + (r"\s+(" + _NUM_SQL + ")") * 6 + "$"
+
+
+def _figures_sql(text_of) -> str:
+    parts = []
+    for i, f in enumerate(FIGURES):
+        value = f"CAST(replace(replace(trim({text_of(i)}), '$', ''), ',', '') AS DOUBLE)"
+        parts.append(f"{value}{' * 1000' if f in THOUSANDS else ''} AS {f}")
+    return ", ".join(parts)
+
+
+REPORT_ROWS_SQL = f"""
+WITH cell_pages AS (SELECT DISTINCT doc_id FROM report_cells),
+c AS (
+  SELECT c.doc_id, p.report_year AS year, c.row_no AS line_no, trim(c.cells[1]) AS raw_name,
+         {_figures_sql(lambda i: f"c.cells[{i + 2}]")}, TRUE AS from_cells
+  FROM report_cells c JOIN report_pages p ON c.doc_id = p.doc_id
+  WHERE trim(c.cells[1]) NOT IN ('', 'Unit')
+), lines AS (
+  SELECT doc_id, report_year, generate_subscripts(string_split(page_text, chr(10)), 1) AS line_no,
+         trim(unnest(string_split(page_text, chr(10)))) AS line
+  FROM report_pages WHERE doc_id NOT IN (SELECT doc_id FROM cell_pages)
+), t AS (
+  SELECT doc_id, report_year AS year, line_no, trim(regexp_extract(line, '{_LINE_SQL}', 1)) AS raw_name,
+         {_figures_sql(lambda i: f"regexp_extract(line, '{_LINE_SQL}', {i + 2})")}, FALSE AS from_cells
+  FROM lines WHERE regexp_full_match(line, '{_LINE_SQL}')
+)
+SELECT * FROM c UNION ALL SELECT * FROM t
+"""

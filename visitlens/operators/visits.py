@@ -40,6 +40,11 @@ def delivery_order() -> F.Column:
     return F.struct(F.col("loaded_at"), F.col("source_file"))
 
 
+def kept_order(measures: tuple[str, ...] = MEASURES) -> F.Column:
+    """Full order of deliveries of one key over parsed rows; the maximum is kept."""
+    return F.struct("loaded_at", "source_file", *measures, "park_name", "park_type", "region", "state")
+
+
 def parsed_deliveries(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Raw rows with measures parsed to BIGINT and name and region trimmed; totals dropped."""
     return raw.select(
@@ -55,13 +60,14 @@ def parsed_deliveries(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> D
 
 
 def latest_deliveries(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
-    """One row per (unit_code, year, month, count_point): the latest delivery, parsed."""
+    """One row per (unit_code, year, month, count_point): the latest delivery, parsed.
+
+    Two deliveries with the same load time and file are told apart by their values, so
+    the kept row never depends on the order rows arrive in.
+    """
     payload = ("park_name", "park_type", "region", "state", "source_file", "loaded_at") + measures
-    kept = (
-        parsed_deliveries(raw, measures)
-        .groupBy(*POINT_KEY)
-        .agg(F.max_by(F.struct(*payload), delivery_order()).alias("r"))
-    )
+    order = kept_order(measures)
+    kept = parsed_deliveries(raw, measures).groupBy(*POINT_KEY).agg(F.max_by(F.struct(*payload), order).alias("r"))
     return kept.select(*POINT_KEY, *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
@@ -125,14 +131,14 @@ def rejected_cells(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> Data
 
 def revisions(raw: DataFrame) -> DataFrame:
     """Count-point months delivered more than once, first versus kept recreation visits."""
-    visits = parse_count("recreation_visits")
-    grouped = raw.groupBy(*POINT_KEY).agg(
+    visits = F.col("recreation_visits")
+    grouped = parsed_deliveries(raw).groupBy(*POINT_KEY).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.countDistinct("source_file").alias("distinct_files"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.min_by(visits, delivery_order()).alias("first_visits"),
-        F.max_by(visits, delivery_order()).alias("kept_visits"),
+        F.min_by(visits, F.struct("loaded_at", "source_file", visits)).alias("first_visits"),
+        F.max_by(visits, kept_order()).alias("kept_visits"),
     )
     return grouped.where(F.col("deliveries") > 1).select(
         *POINT_KEY,
@@ -194,3 +200,99 @@ def yearly_visits(v: DataFrame) -> DataFrame:
         F.sum("recreation_visits").alias("annual_visits"),
         F.sum("recreation_hours").alias("annual_hours"),
     )
+
+
+# DuckDB statements of the same results over the raw tables, used as test references.
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def _count_sql(c: str) -> str:
+    t = f"replace({_TRIM.format(c=c)}, ',', '')"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN CAST({t} AS BIGINT) END"
+
+
+CLEAN_FACTS_SQL = f"""
+WITH parsed AS (
+  SELECT unit_code, year, month, count_point, {_TRIM.format(c='park_name')} AS park_name, park_type,
+         {_TRIM.format(c='region')} AS region, state, source_file, loaded_at,
+         {', '.join(f'{_count_sql(m)} AS {m}' for m in MEASURES)},
+         row_number() OVER (PARTITION BY unit_code, year, month, count_point
+                            ORDER BY loaded_at DESC, source_file DESC,
+                                     {', '.join(f'{m} DESC NULLS LAST' for m in MEASURES)},
+                                     park_name DESC, park_type DESC, region DESC, state DESC NULLS LAST) AS rn
+  FROM visit_counts
+), kept AS (
+  SELECT *, row_number() OVER (PARTITION BY unit_code, year, month
+                               ORDER BY loaded_at DESC, source_file DESC, count_point DESC) AS an
+  FROM parsed WHERE rn = 1
+), fix AS (
+  SELECT from_value AS unit_code, max(to_value) AS fix_state FROM manual_fixes WHERE field = 'state' GROUP BY 1
+), month AS (
+  SELECT unit_code, year, month,
+         max(CASE WHEN an = 1 THEN park_name END) AS park_name,
+         max(CASE WHEN an = 1 THEN park_type END) AS park_type,
+         max(CASE WHEN an = 1 THEN region END) AS region,
+         max(state) AS raw_state,
+         CAST(count(*) AS INTEGER) AS count_points,
+         {', '.join(f'sum({m}) AS {m}' for m in MEASURES)}
+  FROM kept GROUP BY unit_code, year, month
+)
+SELECT m.unit_code, m.year, m.month, m.park_name, m.park_type, m.region,
+       coalesce(m.raw_state, f.fix_state) AS state, m.count_points, {', '.join(f'm.{m}' for m in MEASURES)}
+FROM month m LEFT JOIN fix f ON m.unit_code = f.unit_code
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT year, month, count(*) AS rows,
+       count(*) FILTER (WHERE lag_days > 90) AS late_rows,
+       count(*) FILTER (WHERE lag_days > 365) AS very_late_rows,
+       max(lag_days) AS max_lag_days
+FROM (SELECT year, month,
+             CAST(floor(epoch(loaded_at - (make_date(year, month, 1) + INTERVAL 1 MONTH)) / 86400) AS BIGINT) AS lag_days
+      FROM visit_counts)
+GROUP BY year, month
+"""
+
+YEARLY_VISITS_SQL = f"""
+WITH v AS ({CLEAN_FACTS_SQL})
+SELECT unit_code, year, max(park_type) AS park_type, CAST(count(*) AS INTEGER) AS months,
+       CAST(count(recreation_visits) AS INTEGER) AS months_with_visits,
+       sum(recreation_visits) AS annual_visits, sum(recreation_hours) AS annual_hours
+FROM v GROUP BY unit_code, year
+"""
+
+UNIT_DIMENSION_SQL = """
+WITH seen AS (
+  SELECT unit_code, max(state) AS count_state, min(year) AS first_count_year, max(year) AS last_count_year
+  FROM visit_counts GROUP BY unit_code
+), fix AS (
+  SELECT from_value AS unit_code, max(to_value) AS fix_state FROM manual_fixes WHERE field = 'state' GROUP BY 1
+)
+SELECT r.unit_code, r.unit_id, regexp_replace(r.unit_name, '^\\s+|\\s+$', '', 'g') AS unit_name, r.unit_type,
+       regexp_replace(r.region, '^\\s+|\\s+$', '', 'g') AS region,
+       coalesce(r.state, s.count_state, f.fix_state) AS state, r.established_year, r.closed_year,
+       s.first_count_year, s.last_count_year, r.closed_year IS NULL AS is_open
+FROM unit_registry r LEFT JOIN seen s USING (unit_code) LEFT JOIN fix f USING (unit_code)
+"""
+
+REVISIONS_SQL = f"""
+WITH p AS (
+  SELECT *, {_count_sql('recreation_visits')} AS rv,
+         row_number() OVER (PARTITION BY unit_code, year, month, count_point
+                            ORDER BY loaded_at DESC, source_file DESC,
+                                     {', '.join(f'{_count_sql(m)} DESC NULLS LAST' for m in MEASURES)},
+                                     {_TRIM.format(c='park_name')} DESC, park_type DESC,
+                                     {_TRIM.format(c='region')} DESC, state DESC NULLS LAST) AS kn,
+         row_number() OVER (PARTITION BY unit_code, year, month, count_point
+                            ORDER BY loaded_at, source_file,
+                                     {_count_sql('recreation_visits')} NULLS FIRST) AS fn
+  FROM visit_counts
+), g AS (
+  SELECT unit_code, year, month, count_point, count(*) AS deliveries, count(DISTINCT source_file) AS distinct_files,
+         min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+         max(CASE WHEN fn = 1 THEN rv END) AS first_visits,
+         max(CASE WHEN kn = 1 THEN rv END) AS kept_visits
+  FROM p GROUP BY unit_code, year, month, count_point
+)
+SELECT *, first_visits IS DISTINCT FROM kept_visits AS changed FROM g WHERE deliveries > 1
+"""
