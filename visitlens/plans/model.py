@@ -26,8 +26,18 @@ class Analysis:
         self.s = settings
         self.written = written or {}
 
-    def _pick(self, name: str, build) -> DataFrame:
-        return self.written[name] if name in self.written else build()
+    def _pick(self, name: str, build, keep: bool = False) -> DataFrame:
+        """A written table when given, else the built result.
+
+        ``keep`` persists results whose grain is a dimension (units, names, unit-years):
+        they are small next to the facts and read by many jobs. Spark's cache manager
+        matches later identical plans to the persisted data, so jobs in the same session
+        share one computation of them, as they would share a published table.
+        """
+        if name in self.written:
+            return self.written[name]
+        out = build()
+        return out.persist() if keep else out
 
     # Visitation.
     @cached_property
@@ -41,12 +51,12 @@ class Analysis:
     @cached_property
     def units(self) -> DataFrame:
         return self._pick(
-            "units", lambda: visits.unit_dimension(self.t.unit_registry, self.t.visit_counts, self.t.manual_fixes)
+            "units", lambda: visits.unit_dimension(self.t.unit_registry, self.t.visit_counts, self.t.manual_fixes), True
         )
 
     @cached_property
     def a(self) -> DataFrame:
-        return self._pick("yearly_visits", lambda: visits.yearly_visits(self.v))
+        return self._pick("yearly_visits", lambda: visits.yearly_visits(self.v), True)
 
     # Fees.
     @cached_property
@@ -56,12 +66,14 @@ class Analysis:
     @cached_property
     def fee_resolution(self) -> DataFrame:
         return self._pick(
-            "fee_name_map", lambda: fees.resolve_detail(self.fees, self.t.unit_registry, self.t.manual_fixes, self.s)
+            "fee_name_map",
+            lambda: fees.resolve_detail(self.fees, self.t.unit_registry, self.t.manual_fixes, self.s),
+            True,
         )
 
     @cached_property
     def unit_fee(self) -> DataFrame:
-        return self._pick("unit_fees", lambda: fees.unit_fees(self.t.unit_registry, self.fees, self.fee_resolution))
+        return self._pick("unit_fees", lambda: fees.unit_fees(self.t.unit_registry, self.fees, self.fee_resolution), True)
 
     # Reports and impact.
     @cached_property
@@ -77,12 +89,15 @@ class Analysis:
         return self._pick(
             "impact_name_map",
             lambda: impact.resolve_detail(self.impact_inputs, self.t.unit_registry, self.t.manual_fixes, self.s),
+            True,
         )
 
     @cached_property
     def i(self) -> DataFrame:
         return self._pick(
-            "impact", lambda: impact.impact_history(self.impact_inputs, self.impact_resolution, self.t.unit_registry)
+            "impact",
+            lambda: impact.impact_history(self.impact_inputs, self.impact_resolution, self.t.unit_registry),
+            True,
         )
 
     # Unit metrics and candidates.
