@@ -23,7 +23,11 @@ def _c(col: Column | str) -> Column:
 
 def trim_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner runs stay as they are."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    c = _c(col)
+    # Text that starts and ends with a visible ASCII character needs no trimming, which
+    # spares the regular expression on almost every value.
+    visible = F.ascii(c).between(33, 126) & F.ascii(F.substring(c, -1, 1)).between(33, 126)
+    return F.when(visible, c).otherwise(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
 def parse_count(col: Column | str) -> Column:
@@ -32,8 +36,12 @@ def parse_count(col: Column | str) -> Column:
     The text is trimmed and its commas removed; if one or more ASCII digits remain it is
     that integer, otherwise (null, empty, ``N/A``, ``-``, any other text) null.
     """
+    # Fast path without regular expressions for the usual text of only digits and commas;
+    # anything else (edge white space, signs, words) goes through trim and pattern match.
+    plain = F.translate(_c(col), ",", "")
+    is_plain = (F.length(plain) > 0) & (F.translate(plain, "0123456789", "") == "")
     digits = F.translate(trim_ws(col), ",", "")
-    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(is_plain, plain.try_cast("bigint")).when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
 
 
 def is_rejected_count(col: Column | str) -> Column:

@@ -25,6 +25,7 @@ class Analysis:
         self.t = tables
         self.s = settings
         self.written = written or {}
+        self._kept: list[DataFrame] = []
 
     def _pick(self, name: str, build, keep: bool = False) -> DataFrame:
         """A written table when given, else the built result.
@@ -37,7 +38,16 @@ class Analysis:
         if name in self.written:
             return self.written[name]
         out = build()
-        return out.persist() if keep else out
+        if keep:
+            out = out.persist()
+            self._kept.append(out)
+        return out
+
+    def release(self) -> None:
+        """Unpersist every result this analysis persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # Visitation.
     @cached_property

@@ -14,8 +14,26 @@ from visitlens.plans.model import Analysis
 from visitlens.sources.tables import RawTables
 
 
+# One analysis per (application, folder, settings): jobs run in the same session share
+# its built plans and persisted dimension-grain results, as they would share published
+# tables, and skip re-planning the name-resolution steps. ``forget`` drops a folder's
+# model after its files were replaced.
+_MODELS: dict[tuple[str, str, Settings], Analysis] = {}
+
+
 def _model(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> Analysis:
-    return Analysis(RawTables(spark, source_dir), settings)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), settings)
+    model = _MODELS.get(key)
+    if model is None:
+        model = _MODELS[key] = Analysis(RawTables(spark, source_dir), settings)
+    return model
+
+
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Drop the shared analysis of a folder and release what it persisted."""
+    app, folder = spark.sparkContext.applicationId, source_dir.rstrip("/")
+    for key in [k for k in _MODELS if k[0] == app and k[1] == folder]:
+        _MODELS.pop(key).release()
 
 
 # Visitation ingest and its reviews.

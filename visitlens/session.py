@@ -26,7 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="visitlens-")
-    spark.conf.set(_CONF, folder)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
 
