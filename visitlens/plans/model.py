@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from visitlens.config import Settings
 from visitlens.operators import audits, extracts, fees, impact, metrics, pricing, quality, reports, visits
+from visitlens.session import shared_dir
 from visitlens.sources.tables import RawTables
 
 
@@ -27,6 +28,19 @@ class Analysis:
         self.written = written or {}
         self._kept: list[DataFrame] = []
 
+    def _cut(self, name: str, build) -> DataFrame:
+        """A written table when given, else the built result checkpointed to the shared folder.
+
+        Used for the name-resolution maps: they are dimension grain, and their plans (token
+        prefix joins and LCS expressions over several levels) are large, so cutting their
+        lineage keeps every downstream plan small and a lost executor recomputes nothing
+        upstream of the checkpoint.
+        """
+        if name in self.written:
+            return self.written[name]
+        shared_dir(self.t.spark)
+        return build().checkpoint()
+
     def _pick(self, name: str, build, keep: bool = False) -> DataFrame:
         """A written table when given, else the built result.
 
@@ -75,10 +89,9 @@ class Analysis:
 
     @cached_property
     def fee_resolution(self) -> DataFrame:
-        return self._pick(
+        return self._cut(
             "fee_name_map",
             lambda: fees.resolve_detail(self.fees, self.t.unit_registry, self.t.manual_fixes, self.s),
-            True,
         )
 
     @cached_property
@@ -96,10 +109,9 @@ class Analysis:
 
     @cached_property
     def impact_resolution(self) -> DataFrame:
-        return self._pick(
+        return self._cut(
             "impact_name_map",
             lambda: impact.resolve_detail(self.impact_inputs, self.t.unit_registry, self.t.manual_fixes, self.s),
-            True,
         )
 
     @cached_property
