@@ -61,6 +61,37 @@ def type_share(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return g.select("park_type", "total_visits", to_decimal(pct, 10, 2).alias("pct_of_system"))
 
 
+
+def monthly_seasonality(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Per unit and calendar month: window visits and the month's share of the unit's total.
+
+    One aggregation on the unit with twelve conditional sums (partially aggregated before
+    the shuffle, one row per unit after it), then an unpivot to the months that have clean
+    rows: no second shuffle and no window, and a unit holding a large share of all rows is
+    spread over map-side partial sums.
+    """
+    w = v.where(in_years("year", settings.window))
+    visits, month = F.col("recreation_visits"), F.col("month")
+    per_month = []
+    for m in range(1, 13):
+        per_month += [
+            F.sum(F.when(month == m, visits)).alias(f"v{m}"),
+            F.count(F.when(month == m, F.lit(1))).alias(f"n{m}"),
+        ]
+    per_unit = w.groupBy("unit_code").agg(F.sum(visits).alias("unit_total"), *per_month)
+    cells = F.array(
+        *[F.struct(F.lit(m).alias("month"), F.col(f"v{m}").alias("visits"), F.col(f"n{m}").alias("n")) for m in range(1, 13)]
+    )
+    rows = per_unit.select("unit_code", "unit_total", F.explode(cells).alias("c")).where(F.col("c.n") > 0)
+    share = F.col("c.visits").cast("decimal(38,0)") * 100 / F.nullif(F.col("unit_total").cast("decimal(38,0)"), F.lit(0))
+    return rows.select(
+        "unit_code",
+        F.col("c.month").alias("month"),
+        F.col("c.visits").alias("visits"),
+        "unit_total",
+        to_decimal(share, 8, 2).alias("share_pct"),
+    )
+
 def top_units(v: DataFrame, units: DataFrame, settings: Settings = Settings()) -> DataFrame:
     per_unit = v.where(in_years("year", settings.window)).groupBy("unit_code").agg(
         F.sum("recreation_visits").alias("total_visits")
@@ -407,3 +438,12 @@ TOP_UNITS_SQL = _with_v(
                   ON r.unit_code = f.from_value
     WHERE rank <= 25"""
 )
+
+MONTHLY_SEASONALITY_SQL = _with_v(
+    """, w AS (SELECT * FROM v WHERE year BETWEEN 2017 AND 2024),
+    t AS (SELECT unit_code, sum(recreation_visits) AS unit_total FROM w GROUP BY unit_code),
+    m AS (SELECT unit_code, month, sum(recreation_visits) AS visits FROM w GROUP BY unit_code, month)
+    SELECT m.unit_code, CAST(m.month AS INTEGER) AS month, visits, unit_total,
+           CAST(round(CAST(visits AS DECIMAL(38,6)) * 100 / nullif(unit_total, 0), 2) AS DECIMAL(8,2)) AS share_pct
+    FROM m JOIN t ON m.unit_code = t.unit_code"""
+)

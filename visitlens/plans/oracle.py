@@ -24,4 +24,5 @@ ORACLE_SQL: dict[str, str] = {
     "yoy_consecutive": metrics.YOY_CONSECUTIVE_SQL,
     "type_share_of_total": metrics.TYPE_SHARE_SQL,
     "top_units": metrics.TOP_UNITS_SQL,
+    "monthly_seasonality": metrics.MONTHLY_SEASONALITY_SQL,
 }

@@ -216,6 +216,12 @@ def type_share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.type_share(m.v, m.s)
 
 
+
+def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each calendar month's share of a unit's recreation visits in the window, for timing peak-season fees."""
+    m = _model(spark, source_dir)
+    return metrics.monthly_seasonality(m.v, m.s)
+
 def top_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 25 units with the most recreation visits in the window."""
     m = _model(spark, source_dir)
