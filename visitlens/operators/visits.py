@@ -202,6 +202,29 @@ def yearly_visits(v: DataFrame) -> DataFrame:
     )
 
 
+
+def count_point_coverage(raw: DataFrame, v: DataFrame) -> DataFrame:
+    """Per unit and year: count points seen in the year and months reporting fewer of them.
+
+    A yearly total summed over months that miss count points understates the year, so
+    ``short_months`` flags years to review. The distinct count per unit-year aggregates
+    partially on (unit, year, count point) before the shuffle; the unit-month facts meet
+    the unit-year grain in one join and one aggregation.
+    """
+    points = raw.groupBy("unit_code", "year").agg(F.countDistinct("count_point").cast("int").alias("points_in_year"))
+    cp = F.col("count_points")
+    return (
+        v.select("unit_code", "year", "count_points")
+        .join(points, ["unit_code", "year"])
+        .groupBy("unit_code", "year", "points_in_year")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("months_reported"),
+            F.min(cp).alias("min_points"),
+            F.max(cp).alias("max_points"),
+            F.count(F.when(cp < F.col("points_in_year"), 1)).cast("int").alias("short_months"),
+        )
+    )
+
 # DuckDB statements of the same results over the raw tables, used as test references.
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 
@@ -296,3 +319,14 @@ WITH p AS (
 )
 SELECT *, first_visits IS DISTINCT FROM kept_visits AS changed FROM g WHERE deliveries > 1
 """
+
+COUNT_POINT_COVERAGE_SQL = f"""
+WITH v AS ({CLEAN_FACTS_SQL}),
+p AS (SELECT unit_code, year, CAST(count(DISTINCT count_point) AS INTEGER) AS points_in_year
+      FROM visit_counts GROUP BY unit_code, year)
+SELECT v.unit_code, v.year, p.points_in_year, CAST(count(*) AS INTEGER) AS months_reported,
+       min(v.count_points) AS min_points, max(v.count_points) AS max_points,
+       CAST(count(*) FILTER (WHERE v.count_points < p.points_in_year) AS INTEGER) AS short_months
+FROM v JOIN p ON v.unit_code = p.unit_code AND v.year = p.year
+GROUP BY v.unit_code, v.year, p.points_in_year
+"""

@@ -12,6 +12,7 @@ ORACLE_SQL: dict[str, str] = {
     "unit_dimension": visits.UNIT_DIMENSION_SQL,
     "visitation_revisions": visits.REVISIONS_SQL,
     "yearly_visits": visits.YEARLY_VISITS_SQL,
+    "count_point_coverage": visits.COUNT_POINT_COVERAGE_SQL,
     "fee_ingest": fees.CLEAN_FEES_SQL,
     "fee_duplicate_listings": fees.DUPLICATE_LISTINGS_SQL,
     "fee_changes": fees.FEE_CHANGES_SQL,

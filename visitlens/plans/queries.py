@@ -69,6 +69,13 @@ def yearly_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+
+def count_point_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per unit and year, count points in use and months reporting fewer of them."""
+    m = _model(spark, source_dir)
+    return visits.count_point_coverage(m.t.visit_counts, m.v)
+
+
 # Fees.
 def fee_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean fee listing: one row per listed name from its latest listing."""
