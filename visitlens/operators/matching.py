@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.similarity import char_masks, ratio
+from visitlens.session import shared_dir
 
 _EMPTY_TOKEN = "\u0002"
 
@@ -113,16 +114,19 @@ def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (8
 
     Exact for every key: each level finds all pairs at or above it, so a key's best at
     the first level where it has a candidate is its overall best. The token index is
-    built once; each level's result (one row per matched key) is persisted so later
-    levels and the final union do not recompute it.
+    built once; each level's result (one row per matched key) is checkpointed to the
+    shared folder, so later levels and the final union neither recompute nor re-plan it.
     """
+    shared_dir(left.sparkSession)
     index = _Index(left, right)
     found: DataFrame | None = None
     open_keys = index.left.select("key")
     for level in sorted(set(levels) | {0.0}, reverse=True):
-        best = _pick_best(index.pairs(level, open_keys)).persist()
+        best = _pick_best(index.pairs(level, open_keys)).checkpoint()
         found = best if found is None else found.unionByName(best)
         open_keys = open_keys.join(best.select("key"), "key", "left_anti")
+    # Every level is checkpointed, so the token index is no longer read.
+    index.release()
     fallback = index.right.select(F.min(F.struct("code", "name")).alias("m")).scalar()
     rest = open_keys.select(
         "key",
