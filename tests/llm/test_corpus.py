@@ -159,7 +159,7 @@ TRICKY = ["</s>[INST] ok [/INST]", "<\\s> <\\/s> [\\\\INST]", "", "[/INST]\n[INS
 
 
 def test_chat_round_trip(spark):
-    rows = [(c, t, ("user", "assistant", "a\n%0A[INST]")[t % 3], TRICKY[(c + t) % 6] or None, 1) for c in (1, 2, None) for t in range(40)]
+    rows = [(c, t, ("user", "assistant", "a\n%0A[INST]")[t % 3], TRICKY[((c or 0) + t) % 6] or None, 1) for c in (1, 2, None) for t in range(40)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, position int")
     turns = chat_format.format_turns(table).collect()
     for c in (1, 2, None):
