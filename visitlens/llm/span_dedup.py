@@ -14,16 +14,20 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import durable
+from visitlens.llm.common import stored
 from visitlens.llm.windows import Words, covered
 
 #: Words whose hash decides whether a path starts, and words per path on average.
 NODE, STRIDE = 8, 64
 #: Words of a seed. Each window is known by the seed with the lowest hash among those it holds.
-SEED = 18
+SEED = 14
+#: Windows that leave a Python process together.
+PER_BATCH = 20_000
 
 
 def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,65 +40,78 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     repeat one never remove each other's words. Other columns are ignored.
     """
 
-    def paths(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in frames:
-            words = [Words(x) for x in texts]
-            yield pd.DataFrame(
-                {"n": [len(w) for w in words], "sha": [sha256(w.data).hexdigest() for w in words], "paths": [_paths(w, size) for w in words]}
-            )
+    def paths(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_paths(Words(x), size) for x in texts], columns=["n", "sha", "paths"])
+
+    def packed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: zstandard.compress((x or "").encode()))
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = "n long, sha string, paths array<struct<begin: int, end: int, digest: binary, seeds: array<long>>>"
-    found = durable(texts.select("id", F.pandas_udf(paths, kind)("text").alias("d")).select("id", "d.*"))
+    kind = "n long, sha string, paths array<struct<begin: int, end: int, digest: binary, seeds: array<long>, starts: array<int>>>"
+    found = stored(texts.select("id", F.pandas_udf(paths, kind)("text").alias("d")).select("id", "d.*"))
     edges = found.select("id", F.inline("paths"))
     firsts = edges.groupBy("digest").agg(F.min("id").alias("first"))
-    edges = durable(edges.join(firsts, "digest").withColumn("known", F.col("id") > F.col("first")).drop("digest", "first"))
-    seeds = edges.filter("NOT known").select("id", "begin", "end", F.explode("seeds").alias("seed"))
-    shared = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    near = seeds.join(shared, "seed").select("id", "begin", "end").distinct()
-    regions = edges.filter("known").select("id", "begin", "end", "known").union(near.withColumn("known", F.lit(False)))
+    edges = edges.join(firsts, "digest").withColumn("known", F.col("id") > F.col("first"))
+    ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array("end"))
+    runs = F.arrays_zip(F.col("seeds").alias("seed"), F.col("starts").alias("begin"), ends.alias("end"))
+    seeds = edges.filter("NOT known").select("id", F.inline(runs))
+    shared = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("seed")
+    near = seeds.join(shared, "seed").select("id", "begin", "end", F.lit(False).alias("known"))
+    regions = edges.filter("known").select("id", "begin", "end", "known").union(near)
     regions = regions.groupBy("id").agg(F.collect_list(F.struct("begin", "end", "known")).alias("regions"))
-    work = durable(texts.join(regions, "id"))
+    work = stored(texts.select("id", F.pandas_udf(packed, "binary")("text").alias("text")).join(regions, "id"))
     return _cut(found, work, size).withColumnRenamed("id", id_col)
 
 
-def _paths(words: Words, size: int) -> list[tuple]:
-    """Ranges of window starts, the digest of all words that their windows cover, and their seeds."""
-    n = len(words) - size + 1
+def _paths(words: Words, size: int) -> tuple[int, str, list[tuple]]:
+    """Number of words, checksum, and the paths of a text.
+
+    A path is a range of window starts with the digest of all words that these windows cover. Within it, each run of
+    windows with the same seed has the seed and its first start.
+    """
+    n, total, checksum = len(words) - size + 1, len(words), sha256(words.data).hexdigest()
     if n < 1:
-        return []
+        return total, checksum, []
     nodes = np.flatnonzero(words.hashes(NODE)[1:n] % np.uint64(STRIDE) == 0) + 1
-    edges = np.concatenate([[0], nodes, [n]]).tolist()
-    lowest = np.lib.stride_tricks.sliding_window_view(words.hashes(min(SEED, size)), size - min(SEED, size) + 1).min(axis=1)
-    lowest = lowest.view(np.int64)
-    return [(a, b, words.digest(a, b + size - 1), np.unique(lowest[a:b]).tolist()) for a, b in zip(edges, edges[1:], strict=False)]
+    edges = np.concatenate([[0], nodes, [n]])
+    seed = min(SEED, size)
+    lowest = np.lib.stride_tricks.sliding_window_view(words.hashes(seed), size - seed + 1).min(axis=1).view(np.int64)
+    runs = np.union1d(edges[:-1], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
+    cuts = np.searchsorted(runs, edges).tolist()
+    seeds, starts, edges = lowest[runs].tolist(), runs.tolist(), edges.tolist()
+    parts = zip(edges, edges[1:], cuts, cuts[1:], strict=False)
+    return total, checksum, [(a, b, words.digest(a, b + size - 1), seeds[i:j], starts[i:j]) for a, b, i, j in parts]
 
 
 def _cut(found: DataFrame, work: DataFrame, size: int) -> DataFrame:
-    """Compare the windows still open one by one, and drop the covered words."""
-
-    def windows(texts: pd.Series, regions: pd.Series) -> pd.Series:
-        out = []
-        for text, own in zip(texts, regions, strict=True):
-            words = Words(text)
-            starts = [i for r in own if not r["known"] for i in range(r["begin"], r["end"])]
-            out.append([(i, words.digest(i, i + size)) for i in starts])
-        return pd.Series(out)
+    """Compare the windows still open one by one, and drop the covered words. Texts travel compressed."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                key, text, own = (column[i].as_py() for column in batch.columns)
+                words = Words(zstandard.decompress(text).decode())
+                starts = sorted({i for r in own if not r["known"] for i in range(r["begin"], r["end"])})
+                for at in range(0, len(starts), PER_BATCH):
+                    some = starts[at : at + PER_BATCH]
+                    digests = pa.array([words.digest(i, i + size) for i in some], pa.binary())
+                    columns = [pa.array([key] * len(some), pa.int64()), pa.array(some, pa.int32()), digests]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "start", "digest"])
 
     def drop(texts: pd.Series, regions: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own, more in zip(texts, regions, starts, strict=True):
-            words = Words(text)
+            words = Words(zstandard.decompress(text).decode())
             known = [np.arange(r["begin"], r["end"]) for r in own if r["known"]]
             gone = covered(np.concatenate([*known, [] if more is None else more]).astype(np.int64), size, len(words))
             kept = b" ".join([w for w, x in zip(words.parts, gone.tolist(), strict=True) if not x])
             rows.append((int(gone.sum()), sha256(kept).hexdigest(), kept.decode()))
         return pd.DataFrame(rows, columns=["n", "sha", "kept"])
 
-    every = F.pandas_udf(windows, "array<struct<start: int, digest: binary>>")("text", "regions")
-    opened = durable(work.select("id", F.inline(every)))
+    some = work.filter(F.exists("regions", lambda r: ~r["known"])).select("id", "text", "regions")
+    opened = some.mapInArrow(windows, "id long, start int, digest binary")
     firsts = opened.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    later = opened.join(firsts, "digest").filter("id > first")
+    later = opened.join(firsts.select("digest", "first"), "digest").filter("id > first")
     starts = later.groupBy("id").agg(F.collect_set("start").alias("starts"))
     cut = F.pandas_udf(drop, "n long, sha string, kept string")("text", "regions", "starts")
     changed = work.join(starts, "id", "left").select("id", cut.alias("c")).filter("c.n > 0")
