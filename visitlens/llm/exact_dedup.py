@@ -51,7 +51,8 @@ def exact_groups(
     if not shared.isEmpty():
         recipes = recipes.drop("variants").join(_variants(texts, chunks, known, shared, identifier), "id", "left")
     keys = ["recipe", "variants"]
-    groups = recipes.groupBy(keys).agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1")
+    # Stored, so that Spark can split the join on a recipe that very many documents share.
+    groups = durable(recipes.groupBy(keys).agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1"))
     same = [recipes[k].eqNullSafe(groups[k]) if k == "variants" else recipes[k] == groups[k] for k in keys]
     keep = F.coalesce("first", "id")
     return recipes.join(groups, same, "left").select(

@@ -50,19 +50,24 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     kind = "n long, sha string, paths array<struct<begin: int, end: int, digest: binary, seeds: array<long>, starts: array<int>>>"
     found = stored(texts.select("id", F.pandas_udf(paths, kind)("text").alias("d")).select("id", "d.*"))
     edges = found.select("id", F.inline("paths"))
-    firsts = edges.groupBy("digest").agg(F.min("id").alias("first"))
-    edges = edges.join(firsts, "digest").withColumn("known", F.col("id") > F.col("first"))
+    edges = edges.join(_repeated(edges, "digest"), "digest", "left")
+    edges = edges.withColumn("known", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
     ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array("end"))
     runs = F.arrays_zip(F.col("seeds").alias("seed"), F.col("starts").alias("begin"), ends.alias("end"))
     seeds = edges.filter("NOT known").select("id", F.inline(runs))
-    shared = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("seed")
-    near = seeds.join(shared, "seed").select("id", "begin", "end", F.lit(False).alias("known"))
+    near = seeds.join(_repeated(seeds, "seed"), "seed").select("id", "begin", "end", F.lit(False).alias("known"))
     regions = edges.filter("known").select("id", "begin", "end", "known").union(near)
     regions = regions.groupBy("id").agg(F.collect_list(F.struct("begin", "end", "known")).alias("regions"))
     work = stored(texts.select("id", F.pandas_udf(packed, "binary")("text").alias("text")).join(regions, "id"))
     return _cut(found, work, size).withColumnRenamed("id", id_col)
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Keys found in several documents, with the first one; stored, so that Spark can split a join on a frequent key."""
+    ends = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return stored(ends.filter("first < last").drop("last"))
+
+
 def _paths(words: Words, size: int) -> tuple[int, str, list[tuple]]:
     """Number of words, checksum, and the paths of a text.
 
@@ -110,8 +115,7 @@ def _cut(found: DataFrame, work: DataFrame, size: int) -> DataFrame:
 
     some = work.filter(F.exists("regions", lambda r: ~r["known"])).select("id", "text", "regions")
     opened = some.mapInArrow(windows, "id long, start int, digest binary")
-    firsts = opened.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    later = opened.join(firsts.select("digest", "first"), "digest").filter("id > first")
+    later = opened.join(_repeated(opened, "digest"), "digest").filter("id > first")
     starts = later.groupBy("id").agg(F.collect_set("start").alias("starts"))
     cut = F.pandas_udf(drop, "n long, sha string, kept string")("text", "regions", "starts")
     changed = work.join(starts, "id", "left").select("id", cut.alias("c")).filter("c.n > 0")
