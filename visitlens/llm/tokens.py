@@ -2,7 +2,7 @@
 
 For tokenizers that drop white space, a word always has the same tokens. Vocabulary
 strings that the library provably encodes as one token are looked up directly; any other word is merged by the
-library once and remembered. Splitting and looking up is done with numpy for about a million characters at
+library once and remembered. Splitting and looking up is done with numpy for some hundred thousand characters at
 a time, so the work per text is small and memory stays bounded for any length of text.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that are encoded together, and words that a process remembers.
-BLOCK, REMEMBERED = 1 << 20, 1 << 20
+BLOCK, REMEMBERED = 1 << 18, 300_000
 #: Code points whose kind is asked from the library; words with others are left to it whole.
 KNOWN = 0x530
 SPACE, LETTER, DIGIT, OTHER, HARD = range(5)
