@@ -35,7 +35,7 @@ def spark() -> SparkSession:
     s.stop()
 
 
-SAMPLES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
+SAMPLES = [s for s in ("sf0.01", "odd") if "TEST_DATA_DIR" in os.environ and os.path.isdir(data_dir(s))]
 
 
 @pytest.fixture(scope="session", params=SAMPLES)

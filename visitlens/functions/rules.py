@@ -47,9 +47,9 @@ def to_whole(col: Column) -> Column:
     return round_half_up(col, 0).cast("bigint")
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den as double, null when the denominator is null or zero."""
-    return num.cast("double") / F.nullif(den.cast("double"), F.lit(0.0))
+def exact_ratio(num: Column, den: Column) -> Column:
+    """Ratio of two whole numbers with 18 decimal places, so that rounding it later rounds once; null for a zero or null divisor."""
+    return num.cast("decimal(20,0)") / F.nullif(den.cast("decimal(20,0)"), F.lit(0))
 
 
 def decimal_mean(col: Column) -> Column:

@@ -45,8 +45,8 @@ def parse_count(col: Column | str) -> Column:
 
 
 def is_rejected_count(col: Column | str) -> Column:
-    """True for a present count text that does not parse; null cells are not rejected."""
-    return _c(col).isNotNull() & parse_count(col).isNull()
+    """True for a present count text that is not one or more digits; null cells are not rejected."""
+    return ~F.translate(trim_ws(col), ",", "").rlike("^[0-9]+$") & _c(col).isNotNull()
 
 
 def parse_fee(col: Column | str) -> Column:

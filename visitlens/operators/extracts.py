@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import CLASS_CANDIDATE, Settings
-from visitlens.functions.rules import to_decimal, to_whole
+from visitlens.functions.rules import exact_ratio, to_decimal, to_whole
 from visitlens.operators.metrics import in_years, policy_values
 
 SUMMARY_COLUMNS = (
@@ -103,7 +103,7 @@ def entity_yearly(v: DataFrame, i: DataFrame, unit_fee: DataFrame, pricing: Data
     )
     prev = F.lag("annual_visits").over(Window.partitionBy("unit_code").orderBy("year"))
     yearly = yearly.withColumn("prev", prev)
-    yoy = (F.col("annual_visits").cast("decimal(38,0)") / F.nullif(F.col("prev").cast("decimal(38,0)"), F.lit(0)) - 1) * 100
+    yoy = (exact_ratio(F.col("annual_visits"), F.col("prev")) - 1) * 100
     imp = i.select("unit_code", "year", "visitor_spending", "economic_output", "jobs_supported", "labor_income")
     attrs = units.select(
         "unit_code", F.col("unit_name").alias("park_name"), F.col("unit_type").alias("park_type"), "state", "region"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import Settings
-from visitlens.functions.rules import bucket_above, bucket_below, decimal_mean, first_match, to_decimal, to_whole
+from visitlens.functions.rules import bucket_above, bucket_below, decimal_mean, exact_ratio, first_match, to_decimal, to_whole
 from visitlens.operators.ranking import ntile
 
 
@@ -57,7 +57,7 @@ def type_share(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
     w = v.where(in_years("year", settings.window))
     grand = w.select(F.sum("recreation_visits").cast("decimal(38,0)")).scalar()
     g = w.groupBy("park_type").agg(F.sum("recreation_visits").alias("total_visits"))
-    pct = F.col("total_visits").cast("decimal(38,0)") * 100 / F.nullif(grand, F.lit(0))
+    pct = exact_ratio(F.col("total_visits") * 100, grand)
     return g.select("park_type", "total_visits", to_decimal(pct, 10, 2).alias("pct_of_system"))
 
 
@@ -137,8 +137,10 @@ def period_compare(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
         F.sum(F.when(post, rv)).alias("post_total"),
         decimal_mean(F.when(pre, rv)).alias("pre_avg"),
         decimal_mean(F.when(post, rv)).alias("post_avg"),
+        F.count(F.when(pre, rv)).alias("pre_n"),
+        F.count(F.when(post, rv)).alias("post_n"),
     )
-    recovery = F.col("post_avg") / F.nullif(F.col("pre_avg"), F.lit(0))
+    recovery = exact_ratio(F.col("post_total") * F.col("pre_n"), F.col("pre_total") * F.col("post_n"))
     return g.select(
         "unit_code",
         "pre_total",
@@ -311,7 +313,7 @@ def yoy_consecutive(a: DataFrame) -> DataFrame:
     step = a.select("unit_code", "year", "annual_visits", prev_year.alias("py"), prev_visits.alias("pv"))
     adjacent = F.col("py") == F.col("year") - 1
     prev = F.when(adjacent, F.col("pv"))
-    yoy = (F.col("annual_visits").cast("decimal(38,0)") / F.nullif(prev.cast("decimal(38,0)"), F.lit(0)) - 1) * 100
+    yoy = (exact_ratio(F.col("annual_visits"), prev) - 1) * 100
     return step.select(
         "unit_code",
         "year",

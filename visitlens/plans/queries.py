@@ -11,29 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlens.config import Settings
 from visitlens.operators import audits, fees, impact, metrics, pricing, quality, reports, visits
 from visitlens.plans.model import Analysis
-from visitlens.sources.tables import RawTables
+from visitlens.sources.tables import RawTables, delivery
 
 
-# One analysis per (application, folder, settings): jobs run in the same session share
-# its built plans and persisted dimension-grain results, as they would share published
-# tables, and skip re-planning the name-resolution steps. ``forget`` drops a folder's
-# model after its files were replaced.
-_MODELS: dict[tuple[str, str, Settings], Analysis] = {}
+# One analysis per application, folder and settings, with the delivery that it read. Jobs in the same session share
+# its built plans and persisted dimension-grain results, as they would share published tables. A changed delivery
+# gets a new analysis, and what the old one persisted is released.
+_MODELS: dict[tuple[str, str, Settings], tuple[tuple, Analysis]] = {}
 
 
 def _model(spark: SparkSession, source_dir: str, settings: Settings = Settings()) -> Analysis:
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), settings)
-    model = _MODELS.get(key)
-    if model is None:
-        model = _MODELS[key] = Analysis(RawTables(spark, source_dir), settings)
-    return model
-
-
-def forget(spark: SparkSession, source_dir: str) -> None:
-    """Drop the shared analysis of a folder and release what it persisted."""
-    app, folder = spark.sparkContext.applicationId, source_dir.rstrip("/")
-    for key in [k for k in _MODELS if k[0] == app and k[1] == folder]:
-        _MODELS.pop(key).release()
+    files = delivery(spark, source_dir)
+    if key in _MODELS and _MODELS[key][0] != files:
+        _MODELS.pop(key)[1].release()
+    if key not in _MODELS:
+        _MODELS[key] = (files, Analysis(RawTables(spark, source_dir), settings))
+    return _MODELS[key][1]
 
 
 # Visitation ingest and its reviews.
@@ -455,12 +449,7 @@ def extract_checks(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def refresh_all(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Rebuild and publish every clean table and extract; returns what was written.
-
-    Failed extract checks are listed in the ``failed`` column of the report; the
-    scheduled entry point ``visitlens.plans.refresh.refresh`` raises on them instead.
-    """
+    """Rebuild and publish every clean table and extract; returns what was written. Raises if a check is not ok."""
     from visitlens.plans.refresh import refresh
 
-    return refresh(spark, source_dir, target_dir, strict=False)
-
+    return refresh(spark, source_dir, target_dir)

@@ -15,7 +15,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        # Spark splits what would be a large task, so one busy year is written by several.
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("overwrite")

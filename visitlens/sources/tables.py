@@ -16,6 +16,13 @@ from visitlens.config import MEASURES, TOTAL_COLUMNS
 
 _S = T.StringType()
 
+
+def delivery(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and times of what lies in a folder; changes when a file is replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
 VISIT_COUNTS = T.StructType(
     [T.StructField(c, _S) for c in ("park_name", "unit_code", "park_type", "region", "state")]
     + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
