@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that are encoded together, and words that a process remembers.
-BLOCK, REMEMBERED = 1 << 18, 300_000
+BLOCK, REMEMBERED = 1 << 18, 600_000
 #: Code points whose kind is asked from the library; words with others are left to it whole.
 KNOWN = 0x530
 SPACE, LETTER, DIGIT, OTHER, HARD = range(5)
