@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ from visitlens.llm.tokens import word_encoder
 
 #: Pieces that one task packs; each task leaves a few sequences part empty.
 PER_TASK = 20_000
+#: Bytes of ids that leave a Python process together.
+PER_BATCH = 1 << 22
 
 
 def token_pieces(
@@ -31,14 +32,26 @@ def token_pieces(
     alone. Rows that repeat an id are documents of their own. Other columns are ignored.
     """
 
-    def cut(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = word_encoder(vocabulary)
-        for texts in frames:
-            ended = (np.append(ids, end_id).astype("<u4").tobytes() for ids, _ in encoder.encode(texts))
-            yield pd.Series([[x[at : at + 4 * size] for at in range(0, len(x), 4 * size)] for x in ended])
+    kind = docs.schema[id_col].dataType.simpleString()
 
-    parts = F.pandas_udf(cut, "array<binary>")(F.col(text_col).cast("string"))
-    return docs.select(F.col(id_col), F.posexplode(parts).alias("piece", "ids")).select(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary)
+        for batch in batches:
+            rows, places, pieces, held = [], [], [], 0
+            for row, (ids, _) in enumerate(encoder.encode(x.as_py() for x in batch.column(1))):
+                data = np.append(ids, end_id).astype("<u4").tobytes()
+                for place, at in enumerate(range(0, len(data), 4 * size)):
+                    rows.append(row)
+                    places.append(place)
+                    pieces.append(data[at : at + 4 * size])
+                held += len(data)
+                if held > PER_BATCH or row == batch.num_rows - 1:
+                    columns = [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(pieces, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, [id_col, "piece", "ids"])
+                    rows, places, pieces, held = [], [], [], 0
+
+    texts = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(cut, f"`{id_col}` {kind}, piece int, ids binary").select(
         id_col,
         "piece",
         (F.lit(size) * F.col("piece").cast("long")).alias("start"),
