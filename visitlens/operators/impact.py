@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import Settings
@@ -101,3 +101,42 @@ def duplicate_keys(impact_yearly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("recreation_visits").alias("visits_sum")
     )
     return g.where(F.col("rows") > 1)
+
+
+def state_report(i: DataFrame, units: DataFrame) -> DataFrame:
+    """Impact figures per state and year, with the state's share of the year's spending in percent.
+
+    Units without a state share one row per year, so the rows of a year add up to the whole system.
+    """
+    states = units.groupBy("unit_code").agg(F.max("state").alias("state"))
+    sums = i.join(states, "unit_code", "left").groupBy("state", "year").agg(
+        F.count_distinct("unit_code").alias("units"), *[F.sum(c).alias(c) for c in FIGURES]
+    )
+    whole = F.sum("visitor_spending").over(Window.partitionBy("year"))
+    return sums.withColumn("spending_share_pct", F.col("visitor_spending") / F.nullif(whole, F.lit(0.0)) * 100)
+
+
+def spending_per_visit_trend(i: DataFrame, registry: DataFrame, prices: DataFrame, base_year: int = 2024) -> DataFrame:
+    """Spending per visit of each unit type and year, also in dollars of the base year.
+
+    A unit counts for the type it has today in all years. The adjusted figure is null where the price index lacks a year.
+    """
+    types = registry.groupBy("unit_code").agg(F.max("unit_type").alias("unit_type"))
+    sums = i.join(types, "unit_code").groupBy("unit_type", "year").agg(
+        F.count_distinct("unit_code").alias("units"),
+        F.sum("recreation_visits").alias("recreation_visits"),
+        F.sum("visitor_spending").alias("visitor_spending"),
+    )
+    # The price index has one row per year, so that one task can look at all of it.
+    base = F.max(F.when(F.col("year") == base_year, F.col("index_value"))).over(Window.partitionBy(F.lit(0)))
+    factors = prices.select("year", (base / F.nullif("index_value", F.lit(0.0))).alias("factor"))
+    per_visit = F.col("visitor_spending") / F.nullif("recreation_visits", F.lit(0.0))
+    return sums.join(factors, "year", "left").select(
+        "unit_type",
+        "year",
+        "units",
+        "recreation_visits",
+        "visitor_spending",
+        per_visit.alias("spending_per_visit"),
+        (per_visit * F.col("factor")).alias(f"spending_per_visit_{base_year}_usd"),
+    )

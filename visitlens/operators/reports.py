@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import clean_report_name, parse_report_number, trim_ws
+from visitlens.operators.ranking import global_row_number
 
 FIGURES = (
     "recreation_visits",
@@ -77,6 +78,15 @@ def report_rows(pages: DataFrame, cells: DataFrame) -> DataFrame:
     return cell_rows(pages, cells).unionByName(text_rows(pages, cells)).select(*ROW_COLUMNS)
 
 
+def row_positions(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Number the rows of each report year from 0 in reading order: by page, document and line."""
+    placed = rows.select("doc_id", "line_no", "year", "raw_name").join(pages.select("doc_id", "page_no"), "doc_id")
+    numbered = global_row_number(placed, [F.col(c) for c in ("year", "page_no", "doc_id", "line_no")], "n")
+    first = numbered.groupBy("year").agg(F.min("n").alias("first"))
+    position = (F.col("n") - F.col("first")).alias("position")
+    return numbered.join(first, "year").select("doc_id", "line_no", "year", "page_no", position, "raw_name")
+
+
 def page_status(pages: DataFrame, cells: DataFrame, rows: DataFrame) -> DataFrame:
     """Per page: how rows were obtained, how many, header and blank cell rows, ok or failed."""
     first = trim_ws(F.try_element_at("cells", F.lit(1)))
@@ -141,3 +151,9 @@ c AS (
 )
 SELECT * FROM c UNION ALL SELECT * FROM t
 """
+
+ROW_POSITIONS_SQL = f"""
+SELECT doc_id, line_no, year, page_no, raw_name,
+       row_number() OVER (PARTITION BY year ORDER BY page_no, doc_id, line_no) - 1 AS position
+FROM ({REPORT_ROWS_SQL}) JOIN (SELECT doc_id, page_no FROM report_pages) USING (doc_id)
+"""

@@ -13,7 +13,7 @@ a large share of all rows is spread over its count points and months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.config import MEASURES
@@ -225,6 +225,43 @@ def count_point_coverage(raw: DataFrame, v: DataFrame) -> DataFrame:
         )
     )
 
+def total_vintages(raw: DataFrame) -> DataFrame:
+    """Each year's visits as known at the end of every later year, from its first delivery to the latest of all.
+
+    A count point's figure changes the total in the year in which it was delivered or revised. The changes are summed
+    per data year and delivery year; only that small table is turned into running totals.
+    """
+    utc = F.to_utc_timestamp("loaded_at", F.current_timezone())
+    figure = parse_count("recreation_visits").alias("visits")
+    rows = raw.select(*POINT_KEY, "loaded_at", "source_file", figure, F.year(utc).alias("loaded"))
+    order = F.struct("loaded_at", "source_file", "visits")
+    points = rows.groupBy(*POINT_KEY, "loaded").agg(F.max_by("visits", order).alias("visits"))
+    before = F.lag("visits").over(Window.partitionBy(*POINT_KEY).orderBy("loaded"))
+    given = lambda c: c.isNotNull().cast("long")
+    changes = points.withColumn("before", before).groupBy("year", "loaded").agg(
+        F.sum(F.coalesce("visits", F.lit(0)) - F.coalesce("before", F.lit(0))).alias("visits"),
+        F.sum(given(F.col("visits")) - given(F.col("before"))).alias("given"),
+        F.lit(0).cast("long").alias("months"),
+    )
+    months = points.groupBy(*MONTH_KEY).agg(F.min("loaded").alias("loaded")).groupBy("year", "loaded").agg(
+        F.lit(0).cast("long").alias("visits"), F.lit(0).cast("long").alias("given"), F.count(F.lit(1)).alias("months")
+    )
+    steps = F.struct("loaded", "visits", "given", "months")
+    years = changes.unionByName(months).groupBy("year").agg(
+        F.min("loaded").alias("first"), F.max("loaded").alias("last"), F.collect_list(steps).alias("steps")
+    )
+    # One row per data year is left, so that one task can look at all of them.
+    span = F.sequence("first", F.max("last").over(Window.partitionBy(F.lit(0))))
+    known = years.withColumn("span", span).select("year", "steps", F.explode("span").alias("as_of_year"))
+    so_far = F.filter("steps", lambda s: s["loaded"] <= F.col("as_of_year"))
+    total = lambda c: F.aggregate(so_far, F.lit(0).cast("long"), lambda a, s: a + s[c])
+    totals = known.select(
+        "year", "as_of_year", total("months").alias("unit_months"), F.when(total("given") > 0, total("visits")).alias("total_visits")
+    )
+    earlier = F.lag("total_visits").over(Window.partitionBy("year").orderBy("as_of_year"))
+    return totals.withColumn("change", F.col("total_visits") - earlier)
+
+
 # DuckDB statements of the same results over the raw tables, used as test references.
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 
@@ -330,3 +367,24 @@ SELECT v.unit_code, v.year, p.points_in_year, CAST(count(*) AS INTEGER) AS month
 FROM v JOIN p ON v.unit_code = p.unit_code AND v.year = p.year
 GROUP BY v.unit_code, v.year, p.points_in_year
 """
+
+# Every past state is rebuilt from the deliveries up to then.
+TOTAL_VINTAGES_SQL = f"""
+WITH d AS (
+  SELECT unit_code, year, month, count_point, loaded_at, source_file, year(loaded_at) AS loaded,
+         {_count_sql('recreation_visits')} AS n
+  FROM visit_counts
+), span AS (
+  SELECT year, CAST(unnest(generate_series(min(loaded), (SELECT max(loaded) FROM d))) AS INTEGER) AS as_of_year
+  FROM d GROUP BY year
+), known AS (
+  SELECT d.*, as_of_year,
+         row_number() OVER (PARTITION BY as_of_year, unit_code, d.year, month, count_point
+                            ORDER BY loaded_at DESC, source_file DESC, n DESC NULLS LAST) AS rn
+  FROM d JOIN span ON d.year = span.year AND loaded <= as_of_year
+), totals AS (
+  SELECT year, as_of_year, count(DISTINCT (unit_code, month)) AS unit_months, CAST(sum(n) AS BIGINT) AS total_visits
+  FROM known WHERE rn = 1 GROUP BY ALL
+)
+SELECT *, total_visits - lag(total_visits) OVER (PARTITION BY year ORDER BY as_of_year) AS change FROM totals
+"""

@@ -17,6 +17,8 @@ ORACLE_SQL: dict[str, str] = {
     "fee_duplicate_listings": fees.DUPLICATE_LISTINGS_SQL,
     "fee_changes": fees.FEE_CHANGES_SQL,
     "report_extract": reports.REPORT_ROWS_SQL,
+    "report_row_positions": reports.ROW_POSITIONS_SQL,
+    "visit_total_vintages": visits.TOTAL_VINTAGES_SQL,
     "annual_trend": metrics.ANNUAL_TREND_SQL,
     "type_distribution": metrics.TYPE_DISTRIBUTION_SQL,
     "traffic_tiers": metrics.TRAFFIC_TIERS_SQL,

@@ -6,11 +6,14 @@ over the folder and selects the published columns of one result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.config import Settings
 from visitlens.operators import audits, fees, impact, metrics, pricing, quality, reports, visits
 from visitlens.plans.model import Analysis
+from visitlens.sources.csv_files import read_visit_files
 from visitlens.sources.tables import RawTables, delivery
 
 
@@ -36,6 +39,18 @@ def visitation_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).v
 
 
+def visitation_from_csv(spark: SparkSession, files: Sequence[str], fixes: DataFrame, set_aside: str) -> DataFrame:
+    """Clean unit-month facts from CSV deliveries; records that can't be read are written to the new folder ``set_aside``."""
+    rows, rejected = read_visit_files(spark, files)
+    rejected.write.parquet(set_aside)
+    return visits.visit_facts(rows, fixes)
+
+
+def visit_total_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's visit total as it was known at the end of every later year, to trace restatements."""
+    return visits.total_vintages(RawTables(spark, source_dir).visit_counts)
+
+
 def visitation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every present raw measure text that is not a number, with its delivery."""
     return visits.rejected_cells(RawTables(spark, source_dir).visit_counts)
@@ -70,6 +85,25 @@ def count_point_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.count_point_coverage(m.t.visit_counts, m.v)
 
 
+# Impact reports.
+def report_row_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All extracted report rows, numbered per year in reading order."""
+    m = _model(spark, source_dir)
+    return reports.row_positions(m.report_rows, m.t.report_pages)
+
+
+def state_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What visitors bring to each state and year, and the state's share of all spending."""
+    m = _model(spark, source_dir)
+    return impact.state_report(m.i, m.units)
+
+
+def impact_per_visit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending per visit by unit type and year, in dollars of the year and of 2024."""
+    m = _model(spark, source_dir)
+    return impact.spending_per_visit_trend(m.i, m.t.unit_registry, m.t.price_index)
+
+
 # Fees.
 def fee_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean fee listing: one row per listed name from its latest listing."""

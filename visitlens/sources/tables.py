@@ -110,6 +110,8 @@ POLICY_LISTS = T.StructType(
     ]
 )
 
+PRICE_INDEX = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("index_value", T.DoubleType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "visit_counts": VISIT_COUNTS,
     "unit_registry": UNIT_REGISTRY,
@@ -119,6 +121,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "impact_yearly": IMPACT_YEARLY,
     "manual_fixes": MANUAL_FIXES,
     "policy_lists": POLICY_LISTS,
+    "price_index": PRICE_INDEX,
 }
 
 
@@ -128,7 +131,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The eight raw inputs of one delivery folder, each read once per instance.
+    """The raw inputs of one delivery folder, each read once per instance.
 
     Reusing the same DataFrame objects inside one query lets Spark reuse scans and
     exchanges of shared sub-plans.
@@ -172,3 +175,7 @@ class RawTables:
     @cached_property
     def policy_lists(self) -> DataFrame:
         return self._read("policy_lists")
+
+    @cached_property
+    def price_index(self) -> DataFrame:
+        return self._read("price_index")
