@@ -78,6 +78,18 @@ def clean_report_name(col: Column | str) -> Column:
     return trim_ws(s)
 
 
+def clean_latest_report_name(col: Column | str) -> Column:
+    """Apply the ordered name rules of the latest report.
+
+    1. a trailing footnote goes: white space, one letter A-D or a-d, then further letters A-D after commas;
+    2. every parenthesised part with the white space around it becomes one space, and the result is trimmed;
+    3. ``&`` gets a space after it and before it where white space is missing, also at the ends.
+    """
+    s = F.regexp_replace(_c(col), r"(?U)\s+[A-Da-d](?:,[A-D])*\z", "")
+    s = trim_ws(F.regexp_replace(s, r"(?U)\s*\([^)]*\)\s*", " "))
+    return F.regexp_replace(F.regexp_replace(s, r"(?U)&(?!\s)", "& "), r"(?U)(?<!\s)&", " &")
+
+
 def replace_in_order(col: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
     """Apply literal, case-sensitive replacements one after another (all occurrences)."""
     out = _c(col)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.text import clean_report_name, parse_report_number, trim_ws
+from visitlens.functions.text import clean_latest_report_name, clean_report_name, parse_report_number, trim_ws
 from visitlens.operators.ranking import global_row_number
 
 FIGURES = (
@@ -115,6 +115,19 @@ def name_clean(rows: DataFrame) -> DataFrame:
     return rows.select("raw_name").distinct().select("raw_name", clean_report_name("raw_name").alias("clean_name"))
 
 
+def name_clean_profiles(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each raw name cleaned by the rules for earlier reports and by those for the latest, and which forms are unit names."""
+    names = registry.select(F.explode(F.array("unit_name", "former_name")).alias("name")).where("name IS NOT NULL").distinct()
+    out = name_clean(rows).select(
+        "raw_name", F.col("clean_name").alias("earlier_name"), clean_latest_report_name("raw_name").alias("latest_name")
+    )
+    for form in ("raw", "earlier", "latest"):
+        known = names.select(F.col("name").alias(f"{form}_name"), F.lit(True).alias(f"{form}_known"))
+        out = out.join(known, f"{form}_name", "left")
+    flags = [F.coalesce(f"{form}_known", F.lit(False)).alias(f"{form}_known") for form in ("raw", "earlier", "latest")]
+    return out.select("raw_name", "earlier_name", "latest_name", *flags)
+
+
 def short_names(cleaned: DataFrame, min_length: int = 5) -> DataFrame:
     """Cleaned names shorter than ``min_length`` characters (empty ones included)."""
     return cleaned.where(F.length("clean_name") < min_length).select("raw_name", "clean_name")

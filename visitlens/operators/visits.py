@@ -191,6 +191,26 @@ def unit_dimension(registry: DataFrame, raw: DataFrame, fixes: DataFrame) -> Dat
     )
 
 
+def attribute_history(v: DataFrame) -> DataFrame:
+    """Per unit, the periods in which its name, type and region stayed the same.
+
+    A unit has one row per month at most, so its months fit one window. A missing month ends nothing; a
+    designation that returns after another starts a new period.
+    """
+    months = Window.partitionBy("unit_code").orderBy("year", "month")
+    same = ["park_name", "park_type", "region"]
+    bearing = F.struct(*same)
+    new = F.when(bearing.eqNullSafe(F.lag(bearing).over(months)), 0).otherwise(1)
+    spans = (
+        v.select("unit_code", "year", "month", *same, new.alias("new"))
+        .withColumn("span", F.sum("new").over(months))
+        .groupBy("unit_code", "span", *same)
+        .agg(F.min(F.make_date("year", "month", F.lit(1))).alias("valid_from"), F.count(F.lit(1)).alias("months"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("unit_code").orderBy("span"))
+    return spans.select("unit_code", "valid_from", F.date_sub(following, 1).alias("valid_to"), *same, "months")
+
+
 def yearly_visits(v: DataFrame) -> DataFrame:
     """Unit-by-year visits from the clean monthly facts (A(u, y) = annual_visits)."""
     return v.groupBy("unit_code", "year").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.config import Settings
-from visitlens.operators import audits, extracts, fees, impact, metrics, pricing, quality, reports, visits
+from visitlens.operators import audits, extracts, fee_history, fees, impact, metrics, pricing, quality, reports, visits
 from visitlens.session import shared_dir
 from visitlens.sources.tables import RawTables
 
@@ -98,6 +98,17 @@ class Analysis:
     def unit_fee(self) -> DataFrame:
         return self._pick("unit_fees", lambda: fees.unit_fees(self.t.unit_registry, self.fees, self.fee_resolution), True)
 
+    @cached_property
+    def fee_period_resolution(self) -> DataFrame:
+        names = fee_history.period_names(self.t.fee_periods)
+        return self._cut(
+            "fee_period_name_map", lambda: fees.resolve_detail(names, self.t.unit_registry, self.t.manual_fixes, self.s)
+        )
+
+    @cached_property
+    def monthly_fees(self) -> DataFrame:
+        return fee_history.monthly_fees(self.t.fee_periods, self.fee_period_resolution, self.a, self.s)
+
     # Reports and impact.
     @cached_property
     def report_rows(self) -> DataFrame:

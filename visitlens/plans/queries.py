@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.config import Settings
-from visitlens.operators import audits, fees, impact, metrics, pricing, quality, reports, visits
+from visitlens.operators import audits, fee_history, fees, forecast, impact, metrics, pricing, quality, reports, visits
 from visitlens.plans.model import Analysis
 from visitlens.sources.csv_files import read_visit_files
 from visitlens.sources.tables import RawTables, delivery
@@ -85,6 +85,16 @@ def count_point_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.count_point_coverage(m.t.visit_counts, m.v)
 
 
+def unit_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each unit bore the same name, type and region."""
+    return visits.attribute_history(_model(spark, source_dir).v)
+
+
+def visit_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly visits expected per unit for the next year, with a test on the latest twelve months."""
+    return forecast.monthly_forecast(_model(spark, source_dir).v)
+
+
 # Impact reports.
 def report_row_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """All extracted report rows, numbered per year in reading order."""
@@ -148,6 +158,18 @@ def fee_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return fees.fee_changes(RawTables(spark, source_dir).fee_schedule)
 
 
+def fee_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past fee income per unit and year, from the fees in force at the time, beside the projected income."""
+    m = _model(spark, source_dir)
+    return fee_history.revenue_history(m.v, m.monthly_fees, m.s)
+
+
+def fee_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How visits moved after each fee change, against units whose fee stayed the same."""
+    m = _model(spark, source_dir)
+    return fee_history.change_response(m.a, m.monthly_fees)
+
+
 def fee_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listed fee names per per-person fee bracket."""
     m = _model(spark, source_dir)
@@ -171,6 +193,12 @@ def report_name_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.name_clean(_model(spark, source_dir).report_rows)
 
 
+def name_clean_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report names cleaned by the rules for earlier reports and for the latest, and which results are unit names."""
+    m = _model(spark, source_dir)
+    return reports.name_clean_profiles(m.report_rows, m.t.unit_registry)
+
+
 def short_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned report names shorter than five characters."""
     m = _model(spark, source_dir)

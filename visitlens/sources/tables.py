@@ -59,6 +59,17 @@ FEE_SCHEDULE = T.StructType(
     ]
 )
 
+FEE_PERIODS = T.StructType(
+    [
+        T.StructField("period_id", T.LongType()),
+        T.StructField("unit_name_long", _S),
+        T.StructField("typical_fee", _S),
+        T.StructField("fee_type", _S),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
 REPORT_PAGES = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -116,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "visit_counts": VISIT_COUNTS,
     "unit_registry": UNIT_REGISTRY,
     "fee_schedule": FEE_SCHEDULE,
+    "fee_periods": FEE_PERIODS,
     "report_pages": REPORT_PAGES,
     "report_cells": REPORT_CELLS,
     "impact_yearly": IMPACT_YEARLY,
@@ -156,6 +168,10 @@ class RawTables:
     def fee_schedule(self) -> DataFrame:
         return self._read("fee_schedule")
 
+    @cached_property
+    def fee_periods(self) -> DataFrame:
+        return self._read("fee_periods")
+
     @cached_property
     def report_pages(self) -> DataFrame:
         return self._read("report_pages")
