@@ -31,9 +31,9 @@ def window_units(a: DataFrame, years: tuple[int, int]) -> DataFrame:
     )
 
 
-def annual_trend(v: DataFrame) -> DataFrame:
-    return v.groupBy("year").agg(
-        to_decimal(F.sum("recreation_visits").cast("decimal(38,0)") / F.lit(1_000_000), 18, 2).alias("total_visits_million")
+def annual_trend(a: DataFrame) -> DataFrame:
+    return a.groupBy("year").agg(
+        to_decimal(F.sum("annual_visits").cast("decimal(38,0)") / F.lit(1_000_000), 18, 2).alias("total_visits_million")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitlens.config import MEASURES, Settings
 from visitlens.functions.text import trim_ws
-from visitlens.operators.visits import POINT_KEY
+from visitlens.operators.visits import POINT_KEY, repeated_deliveries
 
 
 def visitation_profile(raw: DataFrame) -> DataFrame:
@@ -65,13 +65,13 @@ def presence_shift(raw: DataFrame, settings: Settings = Settings()) -> DataFrame
 
 def visit_duplicate_keys(raw: DataFrame) -> DataFrame:
     measures = F.struct(*[F.col(m) for m in MEASURES])
-    g = raw.groupBy(*POINT_KEY).agg(
+    g = repeated_deliveries(raw).groupBy(*POINT_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(F.struct(*[F.col(c) for c in raw.columns])).alias("distinct_rows"),
         F.min(measures).alias("lo"),
         F.max(measures).alias("hi"),
     )
-    return g.where(F.col("rows") > 1).select(
+    return g.select(
         *POINT_KEY, "rows", "distinct_rows", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting")
     )
 

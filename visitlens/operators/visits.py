@@ -112,6 +112,16 @@ def visit_facts(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     return visit_facts_detail(raw, fixes).select(*V_COLUMNS)
 
 
+def repeated_deliveries(raw: DataFrame) -> DataFrame:
+    """Raw rows whose count-point month was delivered more than once.
+
+    Finding the keys reads four columns and sums counts before the shuffle; only repeated rows move after that.
+    """
+    keys = raw.groupBy(*[F.col(c).alias(f"_{c}") for c in POINT_KEY]).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POINT_KEY]
+    return raw.join(keys, same, "left_semi")
+
+
 def rejected_cells(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Every present measure text that is not a number, counted per distinct cell."""
     keys = (*POINT_KEY, "source_file", "loaded_at")
@@ -132,7 +142,7 @@ def rejected_cells(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> Data
 def revisions(raw: DataFrame) -> DataFrame:
     """Count-point months delivered more than once, first versus kept recreation visits."""
     visits = F.col("recreation_visits")
-    grouped = parsed_deliveries(raw).groupBy(*POINT_KEY).agg(
+    grouped = parsed_deliveries(repeated_deliveries(raw)).groupBy(*POINT_KEY).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.countDistinct("source_file").alias("distinct_files"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -140,7 +150,7 @@ def revisions(raw: DataFrame) -> DataFrame:
         F.min_by(visits, F.struct("loaded_at", "source_file", visits)).alias("first_visits"),
         F.max_by(visits, kept_order()).alias("kept_visits"),
     )
-    return grouped.where(F.col("deliveries") > 1).select(
+    return grouped.select(
         *POINT_KEY,
         "deliveries",
         "distinct_files",

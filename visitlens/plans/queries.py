@@ -258,7 +258,7 @@ def impact_count_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analytics.
 def annual_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """System-wide recreation visits per year, in millions."""
-    return metrics.annual_trend(_model(spark, source_dir).v)
+    return metrics.annual_trend(_model(spark, source_dir).a)
 
 
 def type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
