@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.llm import ngram_model
-from visitlens.llm.common import durable
+from visitlens.llm.common import SPACES, durable
 from visitlens.llm.windows import Words, covered
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
@@ -58,14 +58,18 @@ def judge(
     """Measure every document and decide whether it stays.
 
     A document fails the base rules (``base_failed``) with fewer than 10 words, or if over 20 % of its words
-    are in repeated windows of five. The others are scored by an n-gram model of all texts; a document goes if
+    are in repeated windows of five. The others are scored by an n-gram model of all different texts; a document goes if
     its log perplexity lies further from the quartiles of its language than ``width`` times their distance, on
-    either side. The band is wider for short texts, whose perplexity strays more by chance.
+    either side. The quartiles are those of different texts, so copies of one text do not narrow the band, however many
+    there are. The band is wider for short texts, whose perplexity strays more by chance.
 
     Returns one row per input row: the id, the measures, ``base_failed``, ``kept`` and ``log_perplexity``. A null text
     counts as empty and fails. A null language is a language of its own. Other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(ngram_model.fit(docs, text_col))
+    text_hash = F.xxhash64(F.regexp_replace(F.col(text_col).cast("string"), SPACES, " "))
+    # Each text is counted once: a model that knows one text by heart would find it, or all others, odd.
+    texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).cast("string").alias("text")).dropDuplicates(["text_hash"])
+    model = docs.sparkSession.sparkContext.broadcast(ngram_model.fit(texts))
 
     def measure(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in frames:
@@ -75,12 +79,14 @@ def judge(
     found = docs.select(
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("lang"),
+        text_hash.alias("text_hash"),
         F.pandas_udf(measure, schema)(F.col(text_col).cast("string")).alias("m"),
-    ).select("id", "lang", "m.*")
+    ).select("id", "lang", "text_hash", "m.*")
     short = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = durable(found.withColumn("base_failed", short))
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(1000))
-    bands = measured.filter("NOT base_failed").groupBy(F.col("lang").alias("of")).agg(quartiles.alias("q"))
+    different = measured.filter("NOT base_failed").groupBy("lang", "text_hash").agg(F.min("log_perplexity").alias("log_perplexity"))
+    bands = different.groupBy(F.col("lang").alias("of")).agg(quartiles.alias("q"))
     slack = width * (F.col("q")[1] - F.col("q")[0]) * F.sqrt(1 + 3 * SHORT / F.greatest("word_chars", F.lit(1))) + 0.01
     inside = F.col("log_perplexity").between(F.col("q")[0] - slack, F.col("q")[1] + slack)
     joined = measured.join(bands, measured["lang"].eqNullSafe(bands["of"]), "left")
