@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
 
 from visitlens.llm import quality_rules
 
@@ -22,3 +25,12 @@ def test_copies_of_one_text_do_not_narrow_the_band(spark):
     docs = spark.createDataFrame([(i, x, "de") for i, x in enumerate(texts + copies)], SCHEMA)
     kept = {r["doc_id"] for r in quality_rules.judge(docs).filter("kept").collect()}
     assert len(kept & set(range(60))) >= 58
+
+
+@pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the sample tables")
+def test_most_labelled_junk_goes_and_good_documents_stay(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    judged = quality_rules.judge(spark.read.parquet(f"{folder}/documents.parquet")).filter("NOT base_failed")
+    rows = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("kept", "quality").collect()
+    junk, good = ([r["kept"] for r in rows if r["quality"] == q] for q in (0, 1))
+    assert sum(junk) < 0.4 * len(junk) and sum(good) > 0.99 * len(good)

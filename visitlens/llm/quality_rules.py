@@ -53,7 +53,7 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def judge(
-    docs: DataFrame, width: float = 4.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, width: float = 2.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """Measure every document and decide whether it stays.
 
