@@ -7,7 +7,6 @@ history; the rest is the turn. A template that changes what it wrote before is f
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Callable, Iterator
 from os.path import commonprefix
 
@@ -58,7 +57,7 @@ def format_turns(
     rows: DataFrame,
     template: Callable[[list[Turn]], str] = instruct_template,
     learn: str = "assistant",
-    memory: int = 16,
+    memory: int | None = None,
     conversation: str = "conv_id",
     order: str = "turn",
 ) -> DataFrame:
@@ -67,22 +66,27 @@ def format_turns(
     Returns one row per turn, in order within each conversation and partition: the conversation, ``position``
     (from 0), ``formatted`` (what the turn adds to the output), ``dropped`` (characters at the end of the earlier output
     that the template takes back, 0 for templates that only append) and ``loss_start`` and ``loss_length``: where in
-    ``formatted`` the text of a turn by ``learn`` stands; null for other roles. The template sees up to ``memory`` earlier turns,
-    so the work for a turn does not grow with its conversation. Turns with equal ``order`` go by role and text;
-    a null order comes first, and rows without a conversation id form one. Conversations are streamed, never held whole.
+    ``formatted`` the text of a turn by ``learn`` stands; null for other roles. The template sees all earlier turns, so the
+    work for a turn grows with its conversation. ``memory`` bounds it to that many earlier turns. This is right only for a template that
+    appends turn by turn: what it writes for a turn depends on no turn further back, and it never changes what it wrote. Turns with
+    equal ``order`` go by role and text; a null order comes first, and rows without a conversation id form one.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, history = object(), 0, deque(maxlen=memory)
+        current, position, history, before = object(), 0, [], None
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 if row["id"] != current:
-                    current, position = row["id"], 0
-                    history.clear()
+                    current, position, history, before = row["id"], 0, [], None
                 turn = {"role": row["role"], "text": row["text"]}
-                out.append((current, position, *_added(template, list(history), turn, learn)))
+                before = template(history) if before is None else before
+                after = template([*history, turn])
+                out.append((current, position, *_added(template, history, turn, learn, before, after)))
                 history.append(turn)
+                before = after
+                if memory is not None and len(history) > memory:
+                    history, before = history[len(history) - memory :], None
                 position += 1
             yield pa.RecordBatch.from_pylist([dict(zip(fields.names, x, strict=True)) for x in out], schema=fields)
 
@@ -96,8 +100,10 @@ def format_turns(
     return turns.withColumnRenamed("id", conversation)
 
 
-def _added(template: Callable, history: list[Turn], turn: Turn, learn: str) -> tuple[str, int, int | None, int | None]:
-    before, after = template(history), template([*history, turn])
+def _added(
+    template: Callable, history: list[Turn], turn: Turn, learn: str, before: str, after: str
+) -> tuple[str, int, int | None, int | None]:
+    """What a turn adds to the output ``before`` it, which makes it ``after``."""
     shared = len(before) if after.startswith(before) else len(commonprefix([before, after]))
     if turn["role"] != learn:
         return after[shared:], len(before) - shared, None, None

@@ -107,7 +107,8 @@ def chat_digest(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_closed(state)], schema=fields)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return chat_format.format_turns(rows).mapInArrow(read, schema)
+    # The template writes each turn by itself, so no earlier one has to be rendered again.
+    return chat_format.format_turns(rows, memory=0).mapInArrow(read, schema)
 
 
 def _closed(state: dict) -> dict:
