@@ -1,29 +1,45 @@
 """Pseudonyms for personal data that keep its format.
 
-Card numbers, phone numbers, social security numbers, IP addresses, dates and e-mail names are
+Card numbers, bank accounts (IBAN), phone numbers, social security numbers, IP addresses, dates and e-mail names are
 replaced by others of the same form. A keyed Feistel network permutes all values of a format: equal values get
 equal pseudonyms in every document, different values different ones, and the key takes them back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Characters of an IBAN in each country.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|PS|QA|UA", 30: "JO|KW|MU", 31: "MT",
+}
+IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_SIZES.items())
+#: The next digit of an international phone number in any grouping, unless a number as long as a card's starts there.
+NEXT = r"(?:\d|[ .()/-]{1,3}(?!\d{4}[ -]?\d{4,6}[ -]?\d{4}[ -]?\d)\d)"
+#: Country codes of phone numbers; none is the start of another.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 #: What each kind looks like. The kinds are tried in this order; digits next to a number rule it out.
 KINDS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBAN})(?![A-Za-z0-9])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![./-]?\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
+    "phone": rf"(?<![\d+])(?:\+1{NEXT}{{10}}|\+[2-9]{NEXT}{{7,14}}|(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]?\d{{4}})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "card": r"(?<!\d)[2-6]\d{3}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]?\d{6}[ -]?\d{4,5})(?!\d)",
 }
 ANY = "|".join(KINDS.values())
 #: Days of the 400 years after which the calendar repeats, as 189 x 773.
 ERA, ERA_PARTS = 146_097, (189, 773)
+#: Those of them after the 12th of a month, as 9 x 9,833.
+LATE, LATE_PARTS = 88_497, (9, 9833)
 
 
 def pseudonymize(
@@ -31,9 +47,9 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace personal data in whole texts; with ``restore``, take the pseudonyms of the same key back.
 
-    A value must be valid: card numbers pass the Luhn check (and still do afterwards), dates exist, the parts of an address are at most 255.
-    Anything else, such as other long numbers, stays. The host of an e-mail address, the first digit of a card number
-    and a leading country code stay as well. Returns the id, the new text and ``n_values`` (long), the values replaced. A null
+    A value must be valid: card numbers pass the Luhn check (and still do afterwards), IBANs have the right check digits (likewise), dates exist, the parts of an
+    address are at most 255. Dates with slashes are read with the month first, or else with the day first. Anything else, such as other long numbers, stays. The host of an e-mail address, the first digit of a card number
+    and the country code of a phone number or an IBAN stay as well. Returns the id, the new text and ``n_values`` (long), the values replaced. A null
     text stays null with none; repeated rows get the same result. Other columns are ignored. Keep the key secret and outside the data.
     """
     text = F.col(text_col)
@@ -53,9 +69,10 @@ def _pseudonym(value: Column, key: str, restore: bool) -> Column:
     network = lambda items, sizes: _feistel(items, sizes, key, restore)
     is_kind = {kind: value.rlike(rf"^(?:{pattern})$") for kind, pattern in KINDS.items()}
     name = F.substring_index(value, "@", 1)
-    code = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0))
+    code = F.length(F.regexp_extract(value, COUNTRY, 0))
     new = (
         F.when(is_kind["email"], F.concat(_shifted(name, F.lit(0), network), F.substr(value, F.length(name) + 1)))
+        .when(is_kind["iban"], F.when(_with_checks(value) == value, _once(_shifted(value, F.lit(4), network), _with_checks)))
         .when(is_kind["ip"], F.array_join(network(F.split(value, r"\.").cast("array<int>"), F.array_repeat(F.lit(256), 4)), "."))
         .when(is_kind["date"], _other_date(value, network))
         .when(is_kind["phone"], _shifted(value, code, network))
@@ -115,6 +132,20 @@ def _other_card(value: Column, network) -> Column:
     return F.concat(body, F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _with_checks(iban: Column) -> Column:
+    """The IBAN with the check digits that it should have: with them, it is 1 modulo 97, letters read as 10 to 35."""
+    turned = F.concat(F.substr(iban, F.lit(5)), F.substr(iban, F.lit(1), F.lit(2)), F.lit("00"))
+    characters = F.split(F.regexp_replace(turned, " ", ""), "")
+    step = lambda rest, c: F.when(c <= "9", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    checks = F.lpad((98 - F.aggregate(characters, F.lit(0), step)).cast("string"), 2, "0")
+    return F.concat(F.substr(iban, F.lit(1), F.lit(2)), checks, F.substr(iban, F.lit(5)))
+
+
 def _other_date(value: Column, network) -> Column:
     """Another day of the same 400 years in the same notation; null if the day does not exist."""
     out = F.lit(None).cast("string")
@@ -124,4 +155,22 @@ def _other_date(value: Column, network) -> Column:
         parts = network(F.array(F.floor(place / ERA_PARTS[1]).cast("int"), (place % ERA_PARTS[1]).cast("int")), F.array(*map(F.lit, ERA_PARTS)))
         other = day - place + parts[0] * ERA_PARTS[1] + parts[1]
         out = F.when(value.contains(mark), F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), other), form)).otherwise(out)
-    return out
+    return F.coalesce(out, F.when(value.contains("/"), _other_late_day(value, network)))
+
+
+def _other_late_day(value: Column, network) -> Column:
+    """Another day after the 12th for a date that can only be read with the day first, so that the new one can't be read otherwise."""
+    start = F.lit("2000-01-01").cast("date")
+    date = F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date")
+    months = 12 * (F.year(date) - 2000) + F.month(date) - 1
+    nth = F.datediff(date, start) - 12 * (months + 1)  # among the days after the 12th
+    place = F.pmod(nth, F.lit(LATE))
+    parts = network(F.array(F.floor(place / LATE_PARTS[1]).cast("int"), (place % LATE_PARTS[1]).cast("int")), F.array(*map(F.lit, LATE_PARTS)))
+
+    def written(other: Column) -> Column:
+        about = F.floor(other * 4800 / LATE).cast("int")
+        begun = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month <= other
+        month = F.array_max(F.filter(F.sequence(about - 2, about + 2), begun))
+        return F.date_format(F.date_add(start, other + 12 * (month + 1)), "dd/MM/yyyy")
+
+    return _once(_once(parts, lambda p: nth - place + p[0] * LATE_PARTS[1] + p[1]), written)
