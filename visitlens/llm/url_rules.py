@@ -33,17 +33,25 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(hosts, parts, ending))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, least: int = 5, support: float = 0.002, confidence: float = 0.8) -> DataFrame:
     """Token combinations that mark bad pages, from columns ``tokens`` and ``bad`` (boolean).
 
-    A combination becomes a rule if at least the share ``support`` of the labelled pages holds it and is bad, and the
-    share ``confidence`` of the pages that hold it is bad. Rules that hold all tokens of a shorter rule are dropped.
-    The support bounds the number of rules, however many pages there are. Returns ``rule_id`` and ``needs`` (tokens).
+    One or two tokens become a rule if at least ``least`` bad pages hold them, however many pages there are, and the share
+    ``confidence`` of the pages that hold them is bad. So a small bad site, or a bad folder of a good one, is found in a table of any size.
+    Of longer combinations there can be exponentially many: they also need bad pages that amount to the share ``support`` of all.
+    Rules that hold all tokens of a shorter rule are dropped. Returns ``rule_id`` and ``needs`` (tokens).
     """
+    labelled = durable(labelled)
+    # Equal token lists are counted first: pages of one site mostly differ in their last part only.
+    lists = labelled.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    pairs = F.transform("tokens", lambda a: F.transform("tokens", lambda b: F.array_sort(F.array_distinct(F.array(a, b)))))
+    counted = lists.select(F.explode(F.array_distinct(F.flatten(pairs))).alias("needs"), "n", "n_bad").groupBy("needs").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+    short = counted.filter((F.col("n_bad") >= least) & (F.col("n_bad") >= confidence * F.col("n"))).select("needs")
     items = F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD)))
-    rules = durable(rules.select(F.array_sort("antecedent").alias("needs")).withColumn("rule_id", F.xxhash64("needs")))
+    long = rules.filter(F.size("antecedent") > 2).select(F.array_sort("antecedent").alias("needs"))
+    rules = durable(short.union(long).withColumn("rule_id", F.xxhash64("needs")))
     parts = rules.select("rule_id", "needs", F.explode("needs").alias("token"))
     single = rules.filter("size(needs) = 1").select(F.col("needs")[0].alias("token"))
     longer = parts.filter("size(needs) > 1").join(single, "token", "left_semi").select("rule_id").distinct()
