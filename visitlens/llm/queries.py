@@ -13,7 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import chat_format, exact_dedup, mixing, packing, pseudonyms, quality_rules, simhash_dedup, span_dedup, tokens, url_rules
+from visitlens.llm import (
+    chat_format,
+    exact_dedup,
+    lexical_search,
+    line_dedup,
+    mixing,
+    packing,
+    pseudonyms,
+    quality_rules,
+    simhash_dedup,
+    span_dedup,
+    tokens,
+    url_rules,
+    whitening,
+)
 from visitlens.llm.common import durable
 
 #: Documents longer than this do not fit a training sequence.
@@ -75,6 +89,21 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     return packing.pack(durable(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), SEQUENCE)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the 20 documents that share its most telling terms."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: its place along the four directions of greatest variance, in standard deviations."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: lines dropped because at least three documents hold them, and a checksum of the rest."""
+    return line_dedup.drop_repeated_lines(table(spark, folder, "documents")).drop("kept_text")
+
+
 def chat_digest(rows: DataFrame) -> DataFrame:
     """Format conversations and sum up what can be read back from the output.
 
