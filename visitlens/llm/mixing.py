@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import durable, word_count
+from visitlens.llm.common import durable, stored, word_count
 from visitlens.operators.ranking import global_row_number
 
 BLOCKS = 1024
@@ -30,6 +30,7 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often each document goes into the mix, and to which of the 2 ** ``levels`` shards.
 
@@ -37,21 +38,23 @@ def mix(
     more than ``most`` times its size, and what it can't give goes to the others by weight. Returns one row per input row: the
     id, ``size`` (words; 0 for null text), ``source_size``, ``target`` (of its source), ``taken`` (size times draws) and ``places``: for each draw its
     ``shard`` and ``place``, the random order within the shard. A source's taken words miss the target by less than one
-    small block. The same ids, words and seed give the same mix. Other columns are ignored.
+    small block. The same ids, words and seed give the same mix. Columns in ``carry`` come along in the struct ``row``; they aren't moved as
+    long as the plan, one short row per source and block, is small enough for Spark to broadcast. Other columns are ignored.
     """
     block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS)).cast("int")
-    sized = durable(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), block.alias("block"))
-    )
+    parts = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), block.alias("block")]
+    sized = durable(docs.select(*parts))
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("size"))
     listed = F.array_sort(F.collect_list(F.struct("block", "size")))
     sources = blocks.groupBy("source").agg(F.sum("size").alias("source_size"), listed.alias("blocks"))
     drawn = _draws(_targets(sources, weights, total, most), most)
     plan = _dealt(drawn, levels, seed)
+    if carry:
+        sized, plan = docs.select(*parts, F.struct(*carry).alias("row")), stored(plan)
     places = F.transform("shards", lambda s, i: F.struct(s.alias("shard"), F.xxhash64("id", i, F.lit(seed + 1)).alias("place")))
     joined = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND d.block = p.block"))
     return joined.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), places.alias("places")
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), places.alias("places"), *(["row"] if carry else [])
     )
 
 
