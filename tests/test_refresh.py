@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from samples import data_dir
 from visitlens.functions.text import is_rejected_count, parse_count
 from visitlens.operators import extracts, metrics
 from visitlens.plans import queries, refresh
