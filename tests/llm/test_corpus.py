@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -170,7 +171,12 @@ def test_chat_round_trip(spark):
         assert learnt == [t["text"] for t in want if t["role"] == "assistant"]
         assert not any(r["dropped"] for r in own)
     digest = {r["conv_id"]: r for r in chat_digest(table).collect()}
-    assert {k: r["n_turns"] for k, r in digest.items()} == {1: 40, 2: 40, None: 40}
+    for c, r in digest.items():
+        own = [x for x in rows if x[0] == c]
+        said, learnt = "".join(f"{x[2]}\n{x[3] or ''}\n" for x in own), "".join(x[3] or "" for x in own if x[2] == "assistant")
+        whole = chat_format.instruct_template([{"role": x[2], "text": x[3] or ""} for x in own])
+        assert tuple(r)[1:] == (40, sha256(said.encode()).hexdigest(), len(learnt), sha256(learnt.encode()).hexdigest(), len(whole))
+    assert {*digest} == {1, 2, None}
     assert chat_digest(table.limit(0)).count() == 0
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.llm import pseudonyms
@@ -29,6 +32,24 @@ def test_common_forms_are_replaced_and_come_back(spark):
 def test_late_days_get_different_late_days(spark):
     days = spark.range(0, 150_000, 37).select("id", F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
     days = days.filter("day(day) > 12").select("id", F.date_format("day", "dd/MM/yyyy").alias("text"))
-    hidden = pseudonyms.pseudonymize(days, "key", "id").localCheckpoint()
+    hidden = pseudonyms.pseudonymize(days, "key", "id").checkpoint()
     assert hidden.select("text").distinct().count() == days.count() == hidden.filter("int(left(text, 2)) > 12 AND n_values = 1").count()
     assert pseudonyms.pseudonymize(hidden, "key", "id", restore=True).select("id", "text").exceptAll(days).count() == 0
+
+
+def test_the_key_is_asked_for_and_hidden(spark, capsys):
+    docs = spark.createDataFrame([(1, "born 1980-05-17")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="key"):
+        pseudonyms.pseudonymize(docs, "")
+    pseudonyms.pseudonymize(docs, "made up").explain("extended")
+    plan = capsys.readouterr().out
+    assert "(redacted)" in plan and not re.search(pseudonyms.SECRET + "[0-9a-f]", plan)
+
+
+def test_dates_stay_near_their_time(spark):
+    born = spark.range(0, 30_000, 11).select("id", F.date_add(F.lit("1940-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    for form in ("yyyy-MM-dd", "dd/MM/yyyy"):
+        text = born.select("id", F.date_format("day", form).alias("text"))
+        new = pseudonyms.pseudonymize(text, "key", "id").join(born, "id").filter("text NOT LIKE '__/__/____' OR day(day) > 12")
+        far = new.select(F.max(F.abs(F.datediff(F.to_date("text", form), "day")))).first()[0]
+        assert 1000 < far < 3700

@@ -8,6 +8,7 @@ equal pseudonyms in every document, different values different ones, and the key
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,12 @@ KINDS = {
     "card": r"(?<!\d)[2-6]\d{3}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]?\d{6}[ -]?\d{4,5})(?!\d)",
 }
 ANY = "|".join(KINDS.values())
-#: Days of the 400 years after which the calendar repeats, as 189 x 773.
-ERA, ERA_PARTS = 146_097, (189, 773)
-#: Those of them after the 12th of a month, as 9 x 9,833.
-LATE, LATE_PARTS = 88_497, (9, 9833)
+#: Days among which dates change places, about ten years, as 44 x 83.
+ERA, ERA_PARTS = 3652, (44, 83)
+#: Days after the 12th of a month in about ten years, as 28 x 79, and in the 400 years after which the calendar repeats.
+LATE, LATE_PARTS, ALL_LATE = 2212, (28, 79), 88_497
+#: How a key stands in a query plan, so that Spark can hide it.
+SECRET, HIDDEN = "feistel-", "spark.sql.redaction.string.regex"
 
 
 def pseudonymize(
@@ -50,8 +53,16 @@ def pseudonymize(
     A value must be valid: card numbers pass the Luhn check (and still do afterwards), IBANs have the right check digits (likewise), dates exist, the parts of an
     address are at most 255. Dates with slashes are read with the month first, or else with the day first. Anything else, such as other long numbers, stays. The host of an e-mail address, the first digit of a card number
     and the country code of a phone number or an IBAN stay as well. Returns the id, the new text and ``n_values`` (long), the values replaced. A null
-    text stays null with none; repeated rows get the same result. Other columns are ignored. Keep the key secret and outside the data.
+    text stays null with none; repeated rows get the same result. Other columns are ignored. A date moves within about ten years.
+
+    Keep the key secret and outside the data. The session is told to hide it when it explains plans; event logs may still hold it, so keep them private.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    conf = docs.sparkSession.conf
+    if SECRET not in (hidden := conf.get(HIDDEN, None) or ""):
+        conf.set(HIDDEN, "|".join(filter(None, [hidden, SECRET + "[0-9a-f]+"])))
+    key = SECRET + sha256(key.encode()).hexdigest()[:32]
     text = F.col(text_col)
     values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     changed = F.transform(values, lambda v: _pseudonym(v, key, restore))
@@ -147,7 +158,7 @@ def _with_checks(iban: Column) -> Column:
 
 
 def _other_date(value: Column, network) -> Column:
-    """Another day of the same 400 years in the same notation; null if the day does not exist."""
+    """Another day of the same ten years in the same notation; null if the day does not exist."""
     out = F.lit(None).cast("string")
     for mark, form in ((".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("-", "yyyy-MM-dd")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit("2000-01-01").cast("date"))
@@ -168,7 +179,7 @@ def _other_late_day(value: Column, network) -> Column:
     parts = network(F.array(F.floor(place / LATE_PARTS[1]).cast("int"), (place % LATE_PARTS[1]).cast("int")), F.array(*map(F.lit, LATE_PARTS)))
 
     def written(other: Column) -> Column:
-        about = F.floor(other * 4800 / LATE).cast("int")
+        about = F.floor(other * 4800 / ALL_LATE).cast("int")
         begun = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month <= other
         month = F.array_max(F.filter(F.sequence(about - 2, about + 2), begun))
         return F.date_format(F.date_add(start, other + 12 * (month + 1)), "dd/MM/yyyy")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(table(spark, folder, "pages"), labels)
 
 
-def personal_data(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms, and the number of values replaced."""
-    return pseudonyms.pseudonymize(table(spark, folder, "documents"), key)
+def personal_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms, and the number of values replaced.
+
+    Without a key, one is drawn for this call and forgotten: equal values stay linked within the result, and nobody can take them back.
+    """
+    return pseudonyms.pseudonymize(table(spark, folder, "documents"), key or token_hex(32))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +140,7 @@ def chat_digest(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_closed(state)], schema=fields)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    # The template writes each turn by itself, so no earlier one has to be rendered again.
-    return chat_format.format_turns(rows, memory=0).mapInArrow(read, schema)
+    return chat_format.format_turns(rows).mapInArrow(read, schema)
 
 
 def _closed(state: dict) -> dict:
