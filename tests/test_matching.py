@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from visitlens.operators import matching
 from visitlens.operators.matching import best_matches, prefix_budget, similar_pairs
 
 
@@ -86,3 +87,24 @@ def test_prefix_budget_keeps_every_qualifying_pair():
                     continue
                 # Prefix filter: n - needed + 1 tokens of the shorter side must be kept.
                 assert prefix_budget(n, t) >= n - int(-(-overlap_needed // 1)) + 1 - 1e-9
+
+
+@pytest.mark.parametrize("threshold", [80.0, 85.0, 90.0, 97.0])
+def test_few_pairs_are_scored_and_none_is_lost(spark, threshold):
+    """Long and short names with letters dropped, added and swapped, all made up."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeinorstlcdmupgb", k=rng.randint(2, 9))) for _ in range(150)]
+    right = sorted({" ".join(rng.choices(words, k=rng.randint(1, 4))) + rng.choice([" National Park", " NP", ""]) for _ in range(250)})
+    left = []
+    for name in right[::2]:
+        s = list(name)
+        for _ in range(rng.randint(0, 1 + len(s) // 8)):
+            at = rng.randrange(len(s))
+            s[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "e"])
+        left.append("".join(s))
+    left = sorted({*left, "a", "ab", ""})
+    ldf = spark.createDataFrame([(x, x) for x in left], "key string, text string")
+    rdf = spark.createDataFrame([(x, x, x) for x in right], "code string, name string, text string")
+    got = {(r["key"], r["name"]) for r in similar_pairs(ldf, rdf, threshold).collect()}
+    assert got == {(a, b) for a in left for b in right if ratio(a, b) >= threshold}
+    assert matching._Index(ldf, rdf).candidates(threshold).count() < 0.05 * len(left) * len(right)

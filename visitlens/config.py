@@ -123,7 +123,7 @@ class Settings:
     late_days: int = 90
     very_late_days: int = 365
     short_name_length: int = 5
-    approx_rsd: float = 0.01
+    sketch_precision: int = 14
     sample_fraction: float = 0.01
     sample_seed: int = 42
 

@@ -96,11 +96,9 @@ def entity_summary(
     return j.select(*SUMMARY_COLUMNS)
 
 
-def entity_yearly(v: DataFrame, i: DataFrame, unit_fee: DataFrame, pricing: DataFrame, units: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row per unit and year of V: visits, YoY change, impact figures, fee and tier."""
-    yearly = v.where(in_years("year", settings.extract_years)).groupBy("unit_code", "year").agg(
-        F.sum("recreation_visits").alias("annual_visits")
-    )
+def entity_yearly(a: DataFrame, i: DataFrame, unit_fee: DataFrame, pricing: DataFrame, units: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """One row per unit and year of the yearly visits: visits, YoY change, impact figures, fee and tier."""
+    yearly = a.where(in_years("year", settings.extract_years)).select("unit_code", "year", "annual_visits")
     prev = F.lag("annual_visits").over(Window.partitionBy("unit_code").orderBy("year"))
     yearly = yearly.withColumn("prev", prev)
     yoy = (exact_ratio(F.col("annual_visits"), F.col("prev")) - 1) * 100

@@ -6,8 +6,13 @@ character tokens (a character together with its occurrence number, so that the b
 characters becomes a set): ``LCS <= |tokens(a) & tokens(b)|``, hence a pair reaching
 score ``t`` shares at least ``o = t * (len a + len b) / 200`` tokens, and by the prefix
 filter lemma the ``len - o + 1`` rarest tokens of both strings intersect. Joining on
-those prefix tokens yields every pair at or above ``t`` (no recall loss), then a length
-bound and the exact LCS decide.
+those prefix tokens yields every pair at or above ``t`` (no recall loss).
+
+Single characters select little, so high levels use longer pieces: a pair at or above ``t``
+is at most ``d = (1 - t / 100) * (len a + len b)`` inserted or dropped characters apart. Cut into
+``d + 1`` segments, a canonical name keeps one of them unchanged in the other name, at most ``d`` places away.
+Before the exact LCS decides, sketches of both bags of characters rule out most pairs that are left: each
+bit in which they differ is a character that one name lacks.
 
 ``best_matches`` needs the best candidate even below the acceptance score, so it runs
 the filter at falling levels (for example 85, 50, 0) on the names still open; level 0
@@ -27,6 +32,10 @@ from visitlens.functions.similarity import char_masks, ratio
 from visitlens.session import shared_dir
 
 _EMPTY_TOKEN = "\u0002"
+#: From this level on, segments have two characters or more.
+SEGMENT_LEVEL = 80.0
+#: Long words of 64 bits in the sketch of a name's characters.
+SKETCH = 2
 
 
 def _tokens(text: str) -> F.Column:
@@ -47,6 +56,43 @@ def _prefix_length(n: F.Column, t: float) -> F.Column:
     return F.greatest(n - overlap + 1, F.lit(1))
 
 
+def _most_edits(n: F.Column, t: float) -> F.Column:
+    """Inserted and dropped characters between a string of length n and any partner that reaches threshold t."""
+    longest = F.floor(n * F.lit((200.0 - t) / t) + F.lit(1e-9))
+    return F.floor(F.lit(1 - t / 100.0) * (n + longest) + F.lit(1e-9)).cast("int")
+
+
+def _segments(text: F.Column, t: float) -> F.Column:
+    """The string cut into one segment more than it can have edits: where each starts (from 0) and its text."""
+    n = F.length(text)
+    count = F.greatest(F.least(_most_edits(n, t) + 1, n), F.lit(1))
+    begin = lambda i: F.floor(i * n / count).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda i: F.struct(begin(i).alias("at"), F.substr(text, begin(i) + 1, begin(i + 1) - begin(i)).alias("segment")),
+    )
+
+
+def _pieces(text: F.Column, sizes: Sequence[int]) -> F.Column:
+    """Every piece of a string that has one of the ``sizes``, with its start; the empty string has an empty piece."""
+    n = F.length(text)
+    cut = lambda size: F.transform(
+        F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))),
+        lambda i: F.struct(i.alias("at"), F.substr(text, i + 1, F.lit(size)).alias("segment")),
+    )
+    return F.array_distinct(F.concat(*[cut(size) for size in sizes]))
+
+
+def _sketch(text: str) -> F.Column:
+    """Bits of the string's tokens, each hashed to one of 64 * ``SKETCH``."""
+    place = F.transform(_tokens(text), lambda x: F.pmod(F.xxhash64(x), F.lit(64 * SKETCH)).cast("int"))
+    bit = lambda p: F.call_function("shiftleft", F.lit(1).cast("long"), p % 64)
+    word = lambda k: F.aggregate(
+        F.filter(place, lambda p: F.floor(p / 64) == k), F.lit(0).cast("long"), lambda m, p: m.bitwiseOR(bit(p))
+    )
+    return F.array(*[word(k) for k in range(SKETCH)])
+
+
 def _ranked_tokens(side: DataFrame, id_cols: Sequence[str], freq: DataFrame) -> DataFrame:
     """Every token of every string with its rank under the global (rarest first) order."""
     exploded = side.select(*id_cols, "text", F.explode(_tokens("text")).alias("token"))
@@ -71,22 +117,47 @@ class _Index:
         self.left = left.select("key", "text").dropDuplicates(["key"])
         self.right = right.select("code", "name", "text").dropDuplicates(["code", "name"])
         freq = _token_frequency(self.left, self.right)
-        self.lt = _ranked_tokens(self.left, ["key"], freq).persist()
-        self.rt = _ranked_tokens(self.right, ["code", "name"], freq).persist()
-        self.lm = self.left.withColumn("lmask", char_masks("text")).persist()
-        self.rm = self.right.withColumnRenamed("text", "rtext").withColumn("rmask", char_masks("rtext")).persist()
-
-    def pairs(self, threshold: float, keys: DataFrame | None = None) -> DataFrame:
+        self.lt = _ranked_tokens(self.left, ["key"], freq)
+        self.rt = _ranked_tokens(self.right, ["code", "name"], freq)
+        self.lm = self.left.withColumn("lmask", char_masks("text")).withColumn("lbag", _sketch("text"))
+        self.rm = self.right.withColumnRenamed("text", "rtext").withColumn("rmask", char_masks("rtext")).withColumn("rbag", _sketch("rtext"))
+
+    def keep(self) -> None:
+        """Hold the index in memory, for several levels; ``release`` lets it go."""
+        self.lt, self.rt, self.lm, self.rm = (df.persist() for df in (self.lt, self.rt, self.lm, self.rm))
+
+    def _near(self, threshold: float, keys: DataFrame | None) -> DataFrame:
+        """Pairs that share a segment, about where it stands in the canonical name."""
+        left = self.left if keys is None else self.left.join(keys, "key", "left_semi")
+        cut = self.right.select("code", "name", _most_edits(F.length("text"), threshold).alias("most"), F.inline(_segments(F.col("text"), threshold)))
+        longest = 1 + int(1 / ((1 - threshold / 100.0) * 200.0 / threshold)) if threshold < 100 else 0
+        if not longest:  # equal strings only
+            whole = self.right.select("code", "name", F.col("text"))
+            return left.join(whole, "text").select("key", "code", "name")
+        pieces = left.select("key", F.inline(_pieces(F.col("text"), range(1, longest + 2))).alias("place", "segment"))
+        return pieces.join(cut, "segment").where(F.abs(F.col("place") - F.col("at")) <= F.col("most")).select("key", "code", "name").dropDuplicates()
+
+    def _sharing(self, threshold: float, keys: DataFrame | None) -> DataFrame:
+        """Pairs that share one of their rarest characters."""
         lt = self.lt if keys is None else self.lt.join(keys, "key", "left_semi")
         lp = lt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("key", "token")
         rp = self.rt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("code", "name", "token")
-        cand = lp.join(rp, "token").select("key", "code", "name").dropDuplicates()
+        return lp.join(rp, "token").select("key", "code", "name").dropDuplicates()
+
+    def candidates(self, threshold: float, keys: DataFrame | None = None) -> DataFrame:
+        """Pairs that may reach the threshold and have to be scored."""
+        cand = (self._near if threshold >= SEGMENT_LEVEL else self._sharing)(threshold, keys)
         cand = cand.join(self.lm, "key").join(self.rm, ["code", "name"])
         la, lb = F.length("text"), F.length("rtext")
         if threshold > 0:
             bound = F.lit(200.0) * F.least(la, lb) / F.greatest(la + lb, F.lit(1))
             cand = cand.where((bound >= F.lit(threshold) - F.lit(1e-9)) | ((la == 0) & (lb == 0)))
-        scored = cand.withColumn("score", ratio("text", "rtext", "lmask", "rmask")).drop("lmask", "rmask")
+            apart = sum(F.bit_count(F.col("lbag")[k].bitwiseXOR(F.col("rbag")[k])) for k in range(SKETCH))
+            cand = cand.where(apart <= F.lit(1 - threshold / 100.0) * (la + lb) + F.lit(1e-9))
+        return cand.drop("lbag", "rbag")
+
+    def pairs(self, threshold: float, keys: DataFrame | None = None) -> DataFrame:
+        scored = self.candidates(threshold, keys).withColumn("score", ratio("text", "rtext", "lmask", "rmask")).drop("lmask", "rmask")
         return scored.where(F.col("score") >= threshold)
 
     def release(self) -> None:
@@ -119,6 +190,7 @@ def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (8
     """
     shared_dir(left.sparkSession)
     index = _Index(left, right)
+    index.keep()
     found: DataFrame | None = None
     open_keys = index.left.select("key")
     for level in sorted(set(levels) | {0.0}, reverse=True):

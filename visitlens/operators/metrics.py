@@ -45,12 +45,15 @@ def type_distribution(v: DataFrame, settings: Settings = Settings()) -> DataFram
     )
 
 
-def approx_units_per_type(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    return (
-        v.where(in_years("year", settings.window))
-        .groupBy("park_type")
-        .agg(F.approx_count_distinct("unit_code", settings.approx_rsd).alias("approx_units"))
-    )
+def unit_sketches(v: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Per type and year, a HyperLogLog sketch of the units that have facts; its error is about 1.04 / sqrt(2 ** ``sketch_precision``)."""
+    return v.groupBy("park_type", "year").agg(F.hll_sketch_agg("unit_code", settings.sketch_precision).alias("units"))
+
+
+def approx_units_per_type(sketches: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Approximate distinct units per type in any range of years, from the sketches of its years alone."""
+    merged = sketches.where(in_years("year", years)).groupBy("park_type").agg(F.hll_union_agg("units").alias("units"))
+    return merged.select("park_type", F.hll_sketch_estimate("units").alias("approx_units"))
 
 
 def type_share(v: DataFrame, settings: Settings = Settings()) -> DataFrame:

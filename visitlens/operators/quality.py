@@ -15,14 +15,18 @@ from visitlens.operators.visits import POINT_KEY, repeated_deliveries
 
 
 def visitation_profile(raw: DataFrame) -> DataFrame:
-    return raw.agg(
-        F.count(F.lit(1)).alias("rows"),
+    """One row about all rows. Exact distinct counts copy each row once per count, so equal combinations are merged first."""
+    merged = raw.groupBy("park_name", "unit_code", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    return merged.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.lit(len(raw.columns)).cast("int").alias("columns"),
         F.countDistinct("park_name").alias("distinct_names"),
         F.countDistinct(trim_ws("park_name")).alias("distinct_trimmed_names"),
         F.countDistinct("unit_code").alias("distinct_units"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
+        F.min("first_year").alias("min_year"),
+        F.max("last_year").alias("max_year"),
         F.countDistinct("source_file").alias("distinct_sources"),
     )
 
@@ -97,10 +101,11 @@ def odd_characters(raw: DataFrame, measures: tuple[str, ...] = MEASURES) -> Data
 
 
 def stage_row_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Row counts of named stages, one aggregate per stage unioned into one frame."""
+    """Row counts of named stages; a stage may also come as its count, in a single column ``rows``."""
     out = None
     for name, df in stages:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+        counted = df if df.columns == ["rows"] else df.agg(F.count(F.lit(1)).alias("rows"))
+        one = counted.select(F.lit(name).alias("stage"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from visitlens.config import Settings
 from visitlens.operators import audits, extracts, fee_history, fees, impact, metrics, pricing, quality, reports, visits
-from visitlens.session import shared_dir
+from visitlens.session import run_dir, shared_dir
+from visitlens.sources.sinks import write_table
 from visitlens.sources.tables import RawTables
 
 
@@ -66,7 +67,11 @@ class Analysis:
     # Visitation.
     @cached_property
     def v_detail(self) -> DataFrame:
-        return self._pick("visits_detail", lambda: visits.visit_facts_detail(self.t.visit_counts, self.t.manual_fixes))
+        """Clean facts, stored once: everything else reads them, column by column, in place of the raw counts."""
+        if "visits_detail" in self.written:
+            return self.written["visits_detail"]
+        facts = visits.visit_facts_detail(self.t.visit_counts, self.t.manual_fixes)
+        return write_table(facts, f"{run_dir(self.t.spark, 'facts')}/visits_detail", ["year"])
 
     @cached_property
     def v(self) -> DataFrame:
@@ -82,6 +87,10 @@ class Analysis:
     def a(self) -> DataFrame:
         return self._pick("yearly_visits", lambda: visits.yearly_visits(self.v), True)
 
+    @cached_property
+    def unit_sketches(self) -> DataFrame:
+        return self._pick("unit_sketches", lambda: metrics.unit_sketches(self.v, self.s), True)
+
     # Fees.
     @cached_property
     def fees(self) -> DataFrame:
@@ -180,7 +189,7 @@ class Analysis:
     def entity_yearly(self) -> DataFrame:
         return self._pick(
             "entity_yearly",
-            lambda: extracts.entity_yearly(self.v, self.i, self.unit_fee, self.summary_pricing, self.units, self.s),
+            lambda: extracts.entity_yearly(self.a, self.i, self.unit_fee, self.summary_pricing, self.units, self.s),
         )
 
     def extract_checks(self, written_yearly: DataFrame) -> DataFrame:
@@ -204,11 +213,12 @@ class Analysis:
         )
 
     def stage_rows(self) -> DataFrame:
-        keys = self.t.visit_counts.select(*visits.POINT_KEY).distinct()
+        # Each clean month knows how many latest deliveries it sums up.
+        latest = self.v.select(F.coalesce(F.sum("count_points"), F.lit(0)).alias("rows"))
         return quality.stage_row_counts(
             [
                 ("visits_raw", self.t.visit_counts),
-                ("visits_latest", keys),
+                ("visits_latest", latest),
                 ("visits_clean", self.v),
                 ("fees_raw", self.t.fee_schedule),
                 ("fees_clean", self.fees),

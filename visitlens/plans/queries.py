@@ -267,10 +267,10 @@ def type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.type_distribution(m.v, m.s)
 
 
-def approx_units_per_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct units per type (HyperLogLog++)."""
+def approx_units_per_type(spark: SparkSession, source_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Approximate distinct units per type in a range of years, by default the analysis window, from stored sketches."""
     m = _model(spark, source_dir)
-    return metrics.approx_units_per_type(m.v, m.s)
+    return metrics.approx_units_per_type(m.unit_sketches, years or m.s.window)
 
 
 def type_share_of_total(spark: SparkSession, source_dir: str) -> DataFrame:
