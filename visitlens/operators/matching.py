@@ -15,7 +15,7 @@ Before the exact LCS decides, sketches of both bags of characters rule out most
 bit in which they differ is a character that one name lacks.
 
 ``best_matches`` needs the best candidate even below the acceptance score, so it runs
-the filter at falling levels (for example 85, 50, 0) on the names still open; level 0
+the filter at falling levels (for example 85, then 0) on the names still open; level 0
 is every pair that shares a character, and a name sharing none scores 0 against all
 canonical names, where the tie rule picks the smallest canonical code.
 """
@@ -180,7 +180,7 @@ def _pick_best(pairs: DataFrame) -> DataFrame:
     return best.select("key", "b.code", "b.name", "b.score")
 
 
-def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (85.0, 50.0, 0.0)) -> DataFrame:
+def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (85.0, 0.0)) -> DataFrame:
     """Best canonical (code, name, score) per left key; ties go to the smaller code, then name.
 
     Exact for every key: each level finds all pairs at or above it, so a key's best at
@@ -196,7 +196,9 @@ def best_matches(left: DataFrame, right: DataFrame, levels: Sequence[float] = (8
     for level in sorted(set(levels) | {0.0}, reverse=True):
         best = _pick_best(index.pairs(level, open_keys)).checkpoint()
         found = best if found is None else found.unionByName(best)
-        open_keys = open_keys.join(best.select("key"), "key", "left_anti")
+        open_keys = open_keys.join(best.select("key"), "key", "left_anti").checkpoint()
+        if open_keys.isEmpty():
+            break
     # Every level is checkpointed, so the token index is no longer read.
     index.release()
     fallback = index.right.select(F.min(F.struct("code", "name")).alias("m")).scalar()
