@@ -91,21 +91,32 @@ def test_connected_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_remove_repeats(spark, corpus):
-    words = {i: re.findall(r"[^\x20\x09-\x0D]+", x or "") for i, x in corpus}
+def plain_removal(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
+    """What should be left of each row, window by window."""
+    words = [(i, re.findall(r"[^\x20\x09-\x0D]+", x or "")) for i, x in rows]
     first: dict[tuple, int] = {}
-    for i in sorted(words):
-        for s in range(len(words[i]) - 49):
-            first.setdefault(tuple(words[i][s : s + 50]), i)
-    got = {r["doc_id"]: r for r in remove_repeats(documents(spark, corpus)).collect()}
-    removed = 0
-    for i, own in words.items():
-        gone = {s + k for s in range(len(own) - 49) if first[tuple(own[s : s + 50])] < i for k in range(50)}
+    for i, own in words:
+        for s in range(len(own) - 49 if i is not None else 0):
+            window = tuple(own[s : s + 50])
+            first[window] = min(i, first.get(window, i))
+    out = []
+    for i, own in words:
+        starts = [s for s in range(len(own) - 49) if i is not None and first[tuple(own[s : s + 50])] < i]
+        gone = {s + k for s in starts for k in range(50)}
         kept = " ".join(w for k, w in enumerate(own) if k not in gone)
-        assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_sha256"]) == (len(own), len(gone), sha256(kept.encode()).hexdigest())
-        assert got[i]["kept_text"] == (kept if gone else None)
-        removed += bool(gone)
-    assert removed > 5
+        out.append((i, len(own), len(gone), sha256(kept.encode()).hexdigest(), kept if gone else None))
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("ids", ["unique", "repeated"])
+def test_remove_repeats(spark, corpus, ids):
+    rows = corpus
+    if ids == "repeated":  # every id three times, some rows twice, some without an id
+        rows = [(i // 3 if i % 7 else None, x) for i, x in corpus] + corpus[::5] + [(0, corpus[3][1]), (90, corpus[-1][1]), (90, corpus[-1][1])]
+    expected = plain_removal(rows)
+    got = remove_repeats(documents(spark, rows)).select("doc_id", "n_words", "n_removed", "kept_sha256", "kept_text")
+    assert sorted((tuple(r) for r in got.collect()), key=str) == expected
+    assert sum(bool(r[2]) for r in expected) > 5
 
 
 @pytest.mark.parametrize("operator", [exact_groups, near_groups, remove_repeats])

@@ -1,14 +1,15 @@
 """Near duplicates by SimHash fingerprints that differ in a few bits.
 
 Fingerprints are compared exactly, tile against tile, with numpy. Two fingerprints within
-the radius agree on at least one of radius + 1 blocks of bits, so only fingerprints that share
-a block meet; there they are sorted by population count, and a tile meets no tile whose
+the radius agree on at least three of radius + 3 blocks of bits, so only fingerprints that share
+three blocks meet (33 bits or so for a radius of 3); there they are sorted by population count, and a tile meets no tile whose
 counts lie beyond the radius.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from visitlens.llm.common import durable
 from visitlens.llm.components import connected_components
 
 TILE = 512
+#: Blocks of bits that two fingerprints must share to be compared. More make chance meetings rarer, and copies of each fingerprint more.
+SHARED = 3
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -64,11 +67,11 @@ def near_groups(
 
 def _links(nodes: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that join everything within the radius, without every pair of a crowded group."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    blocks = [
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(F.shiftleft("mark", 64 - hi), 64 - hi + lo).alias("bits"))
-        for i, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
+    count = min(radius + SHARED, 64)
+    edges = [64 * i // count for i in range(count + 1)]
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:], strict=False)]
+    shared = np.array([sum(some) for some in combinations(masks, max(count - radius, 0))], np.uint64).view(np.int64).tolist()
+    blocks = [F.struct(F.lit(i).alias("block"), F.col("mark").bitwiseAND(F.lit(mask)).alias("bits")) for i, mask in enumerate(shared)]
     rows = nodes.select("node", "mark", F.bit_count("mark").alias("ones"), F.explode(F.array(*blocks)).alias("b"))
     dealt = rows.select("b.*", "ones", "mark", "node").repartition("block", "bits")
 

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import stored
+from visitlens.llm.common import numbered, stored
 from visitlens.llm.windows import Words, covered
 
 #: Words whose hash decides whether a path starts, and words per path on average.
@@ -36,8 +36,8 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     All windows are judged on the input. Words are separated by ASCII white space and otherwise compared as they are.
     Returns one row per input row: the id, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined
     by blanks, in UTF-8) and ``kept_text``, which is null where nothing was removed. A null text has no words; a text of fewer
-    words than a window loses none. Repeats inside one document stay. Ids are longs and should be unique: rows that
-    repeat one never remove each other's words. Other columns are ignored.
+    words than a window loses none. Repeats inside one document stay. Ids are longs. Rows that share one count as equally early: they never
+    remove each other's words, and each is cut by its own text. A row without an id loses nothing and takes nothing from others. Other columns are ignored.
     """
 
     def paths(texts: pd.Series) -> pd.DataFrame:
@@ -46,19 +46,19 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda x: zstandard.compress((x or "").encode()))
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
     kind = "n long, sha string, paths array<struct<begin: int, end: int, digest: binary, seeds: array<long>, starts: array<int>>>"
-    found = stored(texts.select("id", F.pandas_udf(paths, kind)("text").alias("d")).select("id", "d.*"))
-    edges = found.select("id", F.inline("paths"))
+    found = stored(texts.select("row", "id", F.pandas_udf(paths, kind)("text").alias("d")).select("row", "id", "d.*"))
+    edges = found.select("row", "id", F.inline("paths"))
     edges = edges.join(_repeated(edges, "digest"), "digest", "left")
     edges = edges.withColumn("known", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
     ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array("end"))
     runs = F.arrays_zip(F.col("seeds").alias("seed"), F.col("starts").alias("begin"), ends.alias("end"))
-    seeds = edges.filter("NOT known").select("id", F.inline(runs))
-    near = seeds.join(_repeated(seeds, "seed"), "seed").select("id", "begin", "end", F.lit(False).alias("known"))
-    regions = edges.filter("known").select("id", "begin", "end", "known").union(near)
-    regions = regions.groupBy("id").agg(F.collect_list(F.struct("begin", "end", "known")).alias("regions"))
-    work = stored(texts.select("id", F.pandas_udf(packed, "binary")("text").alias("text")).join(regions, "id"))
+    seeds = edges.filter("NOT known").select("row", "id", F.inline(runs))
+    near = seeds.join(_repeated(seeds, "seed"), "seed").select("row", "begin", "end", F.lit(False).alias("known"))
+    regions = edges.filter("known").select("row", "begin", "end", "known").union(near)
+    regions = regions.groupBy("row").agg(F.collect_list(F.struct("begin", "end", "known")).alias("regions"))
+    work = stored(texts.select("row", "id", F.pandas_udf(packed, "binary")("text").alias("text")).join(regions, "row"))
     return _cut(found, work, size).withColumnRenamed("id", id_col)
 
 
@@ -94,14 +94,14 @@ def _cut(found: DataFrame, work: DataFrame, size: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                key, text, own = (column[i].as_py() for column in batch.columns)
+                row, key, text, own = (column[i].as_py() for column in batch.columns)
                 words = Words(zstandard.decompress(text).decode())
                 starts = sorted({i for r in own if not r["known"] for i in range(r["begin"], r["end"])})
                 for at in range(0, len(starts), PER_BATCH):
                     some = starts[at : at + PER_BATCH]
                     digests = pa.array([words.digest(i, i + size) for i in some], pa.binary())
-                    columns = [pa.array([key] * len(some), pa.int64()), pa.array(some, pa.int32()), digests]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "start", "digest"])
+                    columns = [pa.array([row] * len(some), pa.int64()), pa.array([key] * len(some), pa.int64()), pa.array(some, pa.int32()), digests]
+                    yield pa.RecordBatch.from_arrays(columns, ["row", "id", "start", "digest"])
 
     def drop(texts: pd.Series, regions: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -113,13 +113,13 @@ def _cut(found: DataFrame, work: DataFrame, size: int) -> DataFrame:
             rows.append((int(gone.sum()), sha256(kept).hexdigest(), kept.decode()))
         return pd.DataFrame(rows, columns=["n", "sha", "kept"])
 
-    some = work.filter(F.exists("regions", lambda r: ~r["known"])).select("id", "text", "regions")
-    opened = some.mapInArrow(windows, "id long, start int, digest binary")
+    some = work.filter(F.exists("regions", lambda r: ~r["known"])).select("row", "id", "text", "regions")
+    opened = some.mapInArrow(windows, "row long, id long, start int, digest binary")
     later = opened.join(_repeated(opened, "digest"), "digest").filter("id > first")
-    starts = later.groupBy("id").agg(F.collect_set("start").alias("starts"))
+    starts = later.groupBy("row").agg(F.collect_set("start").alias("starts"))
     cut = F.pandas_udf(drop, "n long, sha string, kept string")("text", "regions", "starts")
-    changed = work.join(starts, "id", "left").select("id", cut.alias("c")).filter("c.n > 0")
-    return found.select("id", "n", "sha").join(changed, "id", "left").select(
+    changed = work.join(starts, "row", "left").select("row", cut.alias("c")).filter("c.n > 0")
+    return found.select("row", "id", "n", "sha").join(changed, "row", "left").select(
         "id",
         F.col("n").alias("n_words"),
         F.coalesce("c.n", F.lit(0)).alias("n_removed"),
