@@ -12,9 +12,16 @@ from visitlens.llm import quality_rules
 SCHEMA = "doc_id long, text string, lang string"
 
 
-def prose(rng: np.random.Generator, n: int) -> str:
+SYLLABLES = {
+    "de": ["ba", "den", "ko", "lu", "mir", "san", "te", "vo", "ri", "gal"],
+    "el": ["βα", "δεν", "κο", "λυ", "μιρ", "σαν", "τε", "φο", "ρι", "γαλ"],
+    "ru": ["ба", "ден", "ко", "лу", "мир", "сан", "те", "во", "ри", "гал"],
+}
+
+
+def prose(rng: np.random.Generator, n: int, lang: str = "de") -> str:
     """Made up for the test: words of random syllables."""
-    syllables = ["ba", "den", "ko", "lu", "mir", "san", "te", "vo", "ri", "gal"]
+    syllables = SYLLABLES[lang]
     return " ".join("".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(n))
 
 
@@ -27,6 +34,22 @@ def test_copies_of_one_text_do_not_narrow_the_band(spark):
     assert len(kept & set(range(60))) >= 58
 
 
+def respelled(text: str) -> str:
+    """The same text with every letter replaced by the next but one of its alphabet: word lengths and repeats stay."""
+    return "".join(x if x == " " else chr(ord(x) + 2) for x in text)
+
+
+def test_misspelt_texts_go_in_every_alphabet(spark):
+    rng = np.random.default_rng(6)
+    good = [(prose(rng, 80, lang), lang) for lang in SYLLABLES for _ in range(60)]
+    bad = [(respelled(x), lang) for x, lang in good[::12]]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(good + bad)], SCHEMA)
+    kept = {r["doc_id"] for r in quality_rules.judge(docs).filter("kept").collect()}
+    for at in range(0, len(good), 60):
+        assert len(kept & set(range(at, at + 60))) >= 57
+    assert not kept & set(range(len(good), len(good) + len(bad)))
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the sample tables")
 def test_most_labelled_junk_goes_and_good_documents_stay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 ORDER, BITS = 4, 5
 SYMBOLS = 1 << BITS
-#: Symbols beside the letters a-z (1 to 26, accents dropped): white space, digits, other letters (two), rest.
-SPACE, DIGIT, LETTERS, REST = 0, 27, 28, 30
+#: Symbols beside the letters (1 to 26): white space, digits, rest.
+SPACE, DIGIT, REST = 0, 27, 30
 
 
 @lru_cache(maxsize=1)
 def _fold() -> np.ndarray:
-    """The symbol of each code point of the basic plane."""
+    """The symbol of each code point of the basic plane. Accents and case are dropped.
+
+    Letters of other alphabets are dealt to the symbols of a-z by their place in Unicode, so that nearly every letter of an alphabet has its own.
+    """
     table = np.full(1 << 16, REST, np.uint8)
     for c in range(1 << 16):
         base = unicodedata.normalize("NFD", chr(c))[0].lower()
@@ -34,7 +37,7 @@ def _fold() -> np.ndarray:
         elif base.isnumeric():
             table[c] = DIGIT
         elif base.isalpha():
-            table[c] = LETTERS + c % 2
+            table[c] = 1 + ord(base[0]) % 26
     return table
 
 
