@@ -49,8 +49,6 @@ def _tokens(text: str) -> F.Column:
 
 def _prefix_length(n: F.Column, t: float) -> F.Column:
     """Number of rarest tokens a string of length n keeps at threshold t."""
-    if t <= 0:
-        return n + 1
     partner_min = F.ceil(n * F.lit(t / (200.0 - t)) - F.lit(1e-9))
     overlap = F.ceil(F.lit(t / 200.0) * (n + partner_min) - F.lit(1e-9))
     return F.greatest(n - overlap + 1, F.lit(1))
@@ -111,20 +109,17 @@ def _token_frequency(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 class _Index:
-    """Ranked tokens and position bit sets of both sides, built once for all levels."""
+    """Position bit sets and sketches of both sides, built once for all levels; tokens are ranked only for levels that ask for them."""
 
     def __init__(self, left: DataFrame, right: DataFrame):
         self.left = left.select("key", "text").dropDuplicates(["key"])
         self.right = right.select("code", "name", "text").dropDuplicates(["code", "name"])
-        freq = _token_frequency(self.left, self.right)
-        self.lt = _ranked_tokens(self.left, ["key"], freq)
-        self.rt = _ranked_tokens(self.right, ["code", "name"], freq)
         self.lm = self.left.withColumn("lmask", char_masks("text")).withColumn("lbag", _sketch("text"))
         self.rm = self.right.withColumnRenamed("text", "rtext").withColumn("rmask", char_masks("rtext")).withColumn("rbag", _sketch("rtext"))
 
     def keep(self) -> None:
         """Hold the index in memory, for several levels; ``release`` lets it go."""
-        self.lt, self.rt, self.lm, self.rm = (df.persist() for df in (self.lt, self.rt, self.lm, self.rm))
+        self.lm, self.rm = self.lm.persist(), self.rm.persist()
 
     def _near(self, threshold: float, keys: DataFrame | None) -> DataFrame:
         """Pairs that share a segment, about where it stands in the canonical name."""
@@ -138,10 +133,16 @@ class _Index:
         return pieces.join(cut, "segment").where(F.abs(F.col("place") - F.col("at")) <= F.col("most")).select("key", "code", "name").dropDuplicates()
 
     def _sharing(self, threshold: float, keys: DataFrame | None) -> DataFrame:
-        """Pairs that share one of their rarest characters."""
-        lt = self.lt if keys is None else self.lt.join(keys, "key", "left_semi")
-        lp = lt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("key", "token")
-        rp = self.rt.where(F.col("pos") <= _prefix_length(F.col("len"), threshold)).select("code", "name", "token")
+        """Pairs that share one of their rarest characters; at level 0, any character."""
+        left = self.left if keys is None else self.left.join(keys, "key", "left_semi")
+        if threshold <= 0:
+            characters = F.explode(F.array_distinct(F.split("text", ""))).alias("token")
+            lp, rp = left.select("key", characters), self.right.select("code", "name", characters)
+        else:
+            few = F.col("pos") <= _prefix_length(F.col("len"), threshold)
+            freq = _token_frequency(self.left, self.right)
+            lp = _ranked_tokens(left, ["key"], freq).where(few).select("key", "token")
+            rp = _ranked_tokens(self.right, ["code", "name"], freq).where(few).select("code", "name", "token")
         return lp.join(rp, "token").select("key", "code", "name").dropDuplicates()
 
     def candidates(self, threshold: float, keys: DataFrame | None = None) -> DataFrame:
@@ -161,8 +162,8 @@ class _Index:
         return scored.where(F.col("score") >= threshold)
 
     def release(self) -> None:
-        for df in (self.lt, self.rt, self.lm, self.rm):
-            df.unpersist()
+        self.lm.unpersist()
+        self.rm.unpersist()
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
