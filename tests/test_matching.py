@@ -108,3 +108,16 @@ def test_few_pairs_are_scored_and_none_is_lost(spark, threshold):
     got = {(r["key"], r["name"]) for r in similar_pairs(ldf, rdf, threshold).collect()}
     assert got == {(a, b) for a in left for b in right if ratio(a, b) >= threshold}
     assert matching._Index(ldf, rdf).candidates(threshold).count() < 0.05 * len(left) * len(right)
+
+
+def test_results_do_not_depend_on_blocks(spark, monkeypatch):
+    """Each task holds a few names only, however many there are, and no pair is lost between them."""
+    monkeypatch.setattr(matching, "BLOCK", 7)
+    monkeypatch.setattr(matching, "CANON_BLOCK", 3)
+    left, right = _names(5)
+    ldf = spark.createDataFrame(left, "key string, text string")
+    rdf = spark.createDataFrame(right, "code string, name string, text string")
+    got = {(r["key"], r["code"], r["name"]): r["score"] for r in similar_pairs(ldf, rdf, 70.0).collect()}
+    assert got == {(k, c, n): ratio(a, b) for k, a in left for c, n, b in right if ratio(a, b) >= 70.0}
+    best = {r["key"]: (r["code"], r["name"], r["score"]) for r in best_matches(ldf, rdf).collect()}
+    assert best == {k: min((-ratio(a, b), c, n) for c, n, b in right)[1:] + (max(ratio(a, b) for *_, b in right),) for k, a in left}
