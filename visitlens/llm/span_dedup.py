@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.common import numbered, stored
 from visitlens.llm.windows import Words, covered
+from visitlens.session import WHOLE_TEXTS, prepare
 
 #: Words whose hash decides whether a path starts, and words per path on average.
 NODE, STRIDE = 8, 64
@@ -46,6 +47,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda x: zstandard.compress((x or "").encode()))
 
+    prepare(docs.sparkSession, WHOLE_TEXTS)
     texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
     kind = "n long, sha string, paths array<struct<begin: int, end: int, digest: binary, seeds: array<long>, starts: array<int>>>"
     found = stored(texts.select("row", "id", F.pandas_udf(paths, kind)("text").alias("d")).select("row", "id", "d.*"))
