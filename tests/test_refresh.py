@@ -35,7 +35,7 @@ def test_long_counts_are_numbers(spark):
 
 def test_replaced_file_gives_new_results(spark, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(data_dir("sf0.001"), folder)
+    shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)
     before = queries.yearly_visits(spark, str(folder)).agg(F.sum("annual_visits")).first()[0]
     part = spark.read.parquet(f"{data_dir('sf0.001')}/visit_counts.parquet").where("year < 2000").toPandas()
     part.to_parquet(folder / "visit_counts.parquet", coerce_timestamps="us")
