@@ -111,10 +111,11 @@ def test_quality_rules(spark):
 
 
 def test_language_model_is_a_distribution():
-    from visitlens.llm.ngram_model import NgramModel, grams
+    from visitlens.llm.ngram_model import BITS, SYMBOLS, NgramModel, grams
 
     keys, counts = np.unique(grams("the cat sat on the mat, the dog did not. 12 \u00e9\u65e5"), return_counts=True)
-    table = np.exp(NgramModel(keys, counts).table).reshape(-1, 32).sum(axis=1)
+    contexts = np.append(np.unique(keys >> BITS), [5, 1 << BITS])
+    table = np.exp(NgramModel(keys, counts).log_probability(((contexts << BITS)[:, None] + np.arange(SYMBOLS)).ravel())).reshape(-1, SYMBOLS).sum(axis=1)
     assert np.allclose(table, 1, atol=1e-4)
 
 

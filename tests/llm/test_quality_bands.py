@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from visitlens.llm import quality_rules
+from visitlens.llm import ngram_model, quality_rules
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -50,6 +50,22 @@ def test_misspelt_texts_go_in_every_alphabet(spark):
     assert not kept & set(range(len(good), len(good) + len(bad)))
 
 
+def test_model_grows_and_is_the_same_however_it_is_split(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    texts = [" ".join("".join(rng.choice(letters, 2)) for _ in range(300)) for _ in range(40)] + [None, "", "a"]
+    texts += texts[:9]  # copies are not counted
+    keys, counts = np.unique(np.concatenate([ngram_model.grams(x) for x in texts[:43]]), return_counts=True)
+    assert len(keys) > 0.9 * counts.sum()  # nearly every group of characters is new and has its own count
+    known = ngram_model.NgramModel(keys, counts).log_probability(keys, again=True)
+    want = [-known[np.searchsorted(keys, ngram_model.grams(x))].mean() if x else 0 for x in texts]
+    docs = spark.createDataFrame([(i, x, "zh") for i, x in enumerate(texts)], SCHEMA)
+    for size in (4_000_000, 500):
+        monkeypatch.setattr(ngram_model, "BLOCK", size)
+        found = {r["doc_id"]: r["log_perplexity"] for r in quality_rules.judge(docs).collect()}
+        assert [found[i] for i in range(len(texts))] == pytest.approx(want, abs=0.005)
+
+
 @pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs the sample tables")
 def test_most_labelled_junk_goes_and_good_documents_stay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

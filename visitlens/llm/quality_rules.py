@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,22 +63,12 @@ def judge(
     Returns one row per input row: the id, the measures, ``base_failed``, ``kept`` and ``log_perplexity``. A null text
     counts as empty and fails. A null language is a language of its own. Other columns are ignored.
     """
-    text_hash = F.xxhash64(F.regexp_replace(F.col(text_col).cast("string"), SPACES, " "))
-    # Each text is counted once: a model that knows one text by heart would find it, or all others, odd.
-    texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).cast("string").alias("text")).dropDuplicates(["text_hash"])
-    model = docs.sparkSession.sparkContext.broadcast(ngram_model.fit(texts))
-
-    def measure(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in frames:
-            yield pd.DataFrame([(*measures(x), model.value.log_perplexity(x)) for x in texts], columns=MEASURES)
-
-    schema = ", ".join(f"{m} long" for m in MEASURES[:-1]) + ", log_perplexity double"
-    found = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(lang_col).cast("string").alias("lang"),
-        text_hash.alias("text_hash"),
-        F.pandas_udf(measure, schema)(F.col(text_col).cast("string")).alias("m"),
-    ).select("id", "lang", "text_hash", "m.*")
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
+    )
+    # The model counts each text once: if it knew one text by heart, it would find that one, or all others, odd.
+    text_hash = F.xxhash64(F.regexp_replace("text", SPACES, " "))
+    found = ngram_model.measure_texts(rows, "text", text_hash, F.xxhash64("id", F.length("text")), measures, MEASURES[:-1])
     short = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = durable(found.withColumn("base_failed", short))
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(1000))
